@@ -7,7 +7,7 @@ written last, so readers only ever see whole snapshots.
 
 from __future__ import annotations
 
-import dataclasses
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +18,32 @@ from rollbook.schema import STORE_SCHEMAS, STORE_TABLES
 SNAPSHOT_MARKER = "_SNAPSHOT_COMPLETE"
 
 
-@dataclasses.dataclass(frozen=True)
 class Store:
-    people: DataFrame
-    people_emails: DataFrame
-    courses: DataFrame
-    batches: DataFrame
-    enrollments: DataFrame
-    certifications: DataFrame
+    """The six tables; each is read from storage only when first used."""
+
+    def __init__(self, **tables):
+        missing = set(STORE_TABLES) - set(tables)
+        if missing:
+            raise TypeError(f"missing tables: {sorted(missing)}")
+        self._tables = dict(tables)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        value = self._tables[name]
+        if callable(value):
+            value = self._tables[name] = value()
+        return value
+
+    people = property(lambda self: self.table("people"))
+    people_emails = property(lambda self: self.table("people_emails"))
+    courses = property(lambda self: self.table("courses"))
+    batches = property(lambda self: self.table("batches"))
+    enrollments = property(lambda self: self.table("enrollments"))
+    certifications = property(lambda self: self.table("certifications"))
 
     def replace(self, **tables: DataFrame) -> "Store":
-        return dataclasses.replace(self, **{k: conform(k, v) for k, v in tables.items()})
+        merged = dict(self._tables)
+        merged.update({k: conform(k, v) for k, v in tables.items()})
+        return Store(**merged)
 
     def tables(self):
         return {name: self.table(name) for name in STORE_TABLES}
@@ -40,6 +52,8 @@ class Store:
 def conform(name: str, df: DataFrame) -> DataFrame:
     """Select a table's columns by name, in stored order and stored types."""
     schema = STORE_SCHEMAS[name]
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -49,7 +63,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def load_store(spark: SparkSession, root: str) -> Store:
     """Read the six tables from ``root/<table>.parquet``."""
-    return Store(**{name: read_table(spark, root, name) for name in STORE_TABLES})
+    return Store(**{name: functools.partial(read_table, spark, root, name) for name in STORE_TABLES})
 
 
 def empty_store(spark: SparkSession) -> Store:

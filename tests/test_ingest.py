@@ -43,3 +43,38 @@ def test_ingest_matches_sequential_model(spark, scale, mode):
     if mode == UPLOAD:
         cols = ["upload_id", "new_people", "existing_people", "new_enrollments", "skipped"]
         assert as_rows(run.upload_report, cols) == model_rows(want["upload_report"], cols)
+
+
+def test_normalize_dates_matches_model(spark):
+    from rollbook.plans.cleaning import normalize_dates
+
+    root = data_dir("odd")
+    got = normalize_dates(spark, root).collect()
+    feed = {(r["upload_id"], r["line_no"]): r for r in spark.read.parquet(f"{root}/feed_rows.parquet").collect()}
+    for r in got:
+        raw = feed[(r["upload_id"], r["line_no"])]
+        for c in ("start_date", "end_date", "issue_date"):
+            assert r[c] == sequential.norm_date(raw[c]), (raw[c], r[c])
+
+
+def test_normalize_dates_examples(spark):
+    from pyspark.sql import functions as F
+
+    from rollbook.functions.dates import normalize_date
+
+    cases = {
+        "03/04/2024": "2024-03-04",
+        "13/04/2024": "2024-04-13",
+        "Mar  5, 2024": "2024-03-05",
+        "March 5,2024": "2024-03-05",
+        "02/30/2024": "02/30/2024",
+        " TBD ": "TBD",
+        "  ": None,
+        "2024-03-05T09:00:00": "2024-03-05",
+        "20240305": "2024-03-05",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "d string")
+    out = {r["d"]: r["n"] for r in df.select("d", normalize_date("d").alias("n")).collect()}
+    assert out == cases
+    again = df.select(normalize_date(normalize_date(F.col("d"))).alias("n")).collect()
+    assert sorted(map(repr, (r["n"] for r in again))) == sorted(map(repr, cases.values()))

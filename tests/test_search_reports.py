@@ -47,3 +47,21 @@ def test_matches_sql(spark, job, sql, scale):
 
     root = data_dir(scale)
     assert_same(job(spark, root), root, sql)
+
+
+def test_cleaning_jobs_match_sql(spark):
+    from rollbook.plans import cleaning, cleaning_sql, ingest
+    from tests.conftest import data_dir
+
+    root = data_dir("odd")
+    for job, sql in [
+        (cleaning.clean_strings, cleaning_sql.TRIMMED_FEED_SQL),
+        (cleaning.parse_attended, cleaning_sql.ATTENDED_FLAG_SQL),
+        (cleaning.default_batch_type, cleaning_sql.RESOLVED_BATCH_TYPE_SQL),
+        (cleaning.clean_certificate_ids, cleaning_sql.CERTIFICATE_IDS_SQL),
+        (cleaning.split_valid_rows, cleaning_sql.VALID_ROWS_SQL),
+        (cleaning.feed_reject_report, cleaning_sql.REJECTED_ROWS_SQL),
+        (cleaning.drop_empty_columns, cleaning_sql.EMPTY_COLUMNS_SQL),
+        (ingest.bulk_report, cleaning_sql.BULK_COUNTS_SQL),
+    ]:
+        assert_same(job(spark, root), root, sql)
