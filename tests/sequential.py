@@ -142,3 +142,76 @@ def ingest(store, feed, mode="upload", default_batch_type="public"):
         batches=list(batches.values()), enrollments=list(enrollments.values()),
         certifications=list(certs.values()), upload_report=upload_report,
     )
+
+
+def person_edits(store, edits):
+    """Profile overwrites and secondary-address replacement, one edit at a time."""
+    people = {r["id"]: dict(r) for r in store["people"]}
+    emails = {r["id"]: dict(r) for r in store["people_emails"]}
+    seen = set()
+    for e in sorted(edits, key=lambda r: r["edit_seq"]):
+        if e["edit_seq"] in seen or e["id"] not in people:
+            continue
+        seen.add(e["edit_seq"])
+        p = people[e["id"]]
+        for f in ("first_name", "last_name", "primary_phone", "city", "country", "social_media", "notes"):
+            p[f] = e[f]
+        p["organization"] = None if e["organization"] == "" else e["organization"]
+        for rid in [rid for rid, r in emails.items() if r["person_id"] == p["id"] and r["is_primary"] == 0]:
+            del emails[rid]
+        primary = (p["primary_email"] or "").lower() if p["primary_email"] is not None else None
+        taken = []
+        for raw in e["emails"]:
+            a = raw.strip().lower()
+            if not a or a == primary or a in taken:
+                continue
+            taken.append(a)
+            if any(r["email"] == a for r in emails.values()):
+                continue
+            rid = max(emails) + 1 if emails else 1
+            emails[rid] = dict(id=rid, person_id=p["id"], email=a, is_primary=0)
+    return dict(people=list(people.values()), people_emails=list(emails.values()))
+
+
+def enrollment_edits(store, edits):
+    enr = {r["id"]: dict(r) for r in store["enrollments"]}
+    certs = {r["id"]: dict(r) for r in store["certifications"]}
+    seen = set()
+    for e in sorted(edits, key=lambda r: r["edit_seq"]):
+        if e["edit_seq"] in seen or e["id"] not in enr:
+            continue
+        seen.add(e["edit_seq"])
+        row = enr[e["id"]]
+        row["attended"] = 1 if e["attended"] == "1" else 0
+        row["fee_waiver"] = e["fee_waiver"] or None
+        row["notes"] = e["notes"] or None
+        v = clean(e["certificate_id"])
+        hit = [c for c in certs.values() if c["person_id"] == row["person_id"] and c["batch_id"] == row["batch_id"]]
+        if hit:
+            hit[0]["certificate_id"] = v
+        elif v is not None:
+            rid = max(certs) + 1 if certs else 1
+            certs[rid] = dict(id=rid, person_id=row["person_id"], batch_id=row["batch_id"], certificate_id=v,
+                              certificate_url=None, issue_date=None)
+    return dict(enrollments=list(enr.values()), certifications=list(certs.values()))
+
+
+def batch_edits(store, edits):
+    batches = {r["id"]: dict(r) for r in store["batches"]}
+    seen = set()
+    rejected = []
+    for e in sorted(edits, key=lambda r: r["edit_seq"]):
+        if e["edit_seq"] in seen or e["id"] not in batches:
+            continue
+        seen.add(e["edit_seq"])
+        b = batches[e["id"]]
+        key = (b["course_id"], b["batch_type"], e["start_date"], e["end_date"])
+        clash = all(k is not None for k in key) and any(
+            o["id"] != b["id"] and (o["course_id"], o["batch_type"], o["start_date"], o["end_date"]) == key
+            for o in batches.values()
+        )
+        if clash:
+            rejected.append(e["edit_seq"])
+            continue
+        b["start_date"], b["end_date"], b["notes"] = e["start_date"], e["end_date"], e["notes"]
+    return dict(batches=list(batches.values()), rejected=rejected)
