@@ -215,3 +215,98 @@ def batch_edits(store, edits):
             continue
         b["start_date"], b["end_date"], b["notes"] = e["start_date"], e["end_date"], e["notes"]
     return dict(batches=list(batches.values()), rejected=rejected)
+
+
+def _status(people, enr, certs, req, used):
+    k, d = req["keep_id"], req["drop_id"]
+    if k is None or k == 0 or k == d:
+        return "invalid"
+    if k not in people or d not in people:
+        return "missing"
+    for rows in (enr, certs):
+        kb = {r["batch_id"] for r in rows.values() if r["person_id"] == k}
+        db = {r["batch_id"] for r in rows.values() if r["person_id"] == d}
+        if kb & db:
+            return "conflict"
+    return "ok"
+
+
+def _merge_one(state, k, d):
+    people, emails, enr, certs = state["people"], state["people_emails"], state["enrollments"], state["certifications"]
+    for rows in (enr, certs):
+        for r in rows.values():
+            if r["person_id"] == d:
+                r["person_id"] = k
+    drop_rows = sorted((rid for rid, r in emails.items() if r["person_id"] == d))
+    former = [emails[rid]["email"] for rid in drop_rows]
+    for rid in drop_rows:
+        del emails[rid]
+    cands = []
+    if people[d]["primary_email"] is not None:
+        cands.append(people[d]["primary_email"])
+    for a in former:
+        if a not in cands:
+            cands.append(a)
+    kp = people[k]["primary_email"]
+    for a in cands:
+        if kp is not None and a.lower() == kp.lower():
+            continue
+        if any(r["email"] == a for r in emails.values()):
+            continue
+        rid = max(emails) + 1 if emails else 1
+        emails[rid] = dict(id=rid, person_id=k, email=a, is_primary=0)
+    for f in ("primary_phone", "city", "country", "organization", "social_media", "notes"):
+        if people[k][f] is None:
+            people[k][f] = people[d][f]
+    del people[d]
+
+
+def _state(store):
+    return {t: {r["id"]: dict(r) for r in store[t]} for t in store}
+
+
+def merge_people(store, pairs):
+    """All requests are judged against the store before any merge; overlap is
+    decided among requests that are neither invalid nor missing."""
+    state = _state(store)
+    first = {p["request_id"]: _status(state["people"], state["enrollments"], state["certifications"], p, None) for p in pairs}
+    live = [p for p in pairs if first[p["request_id"]] not in ("invalid", "missing")]
+    count = {}
+    for p in live:
+        for pid in (p["keep_id"], p["drop_id"]):
+            count[pid] = count.get(pid, 0) + 1
+    status = {}
+    for p in pairs:
+        s = first[p["request_id"]]
+        if s not in ("invalid", "missing") and (count[p["keep_id"]] > 1 or count[p["drop_id"]] > 1):
+            s = "overlap"
+        status[p["request_id"]] = s
+    for p in sorted(pairs, key=lambda r: r["request_id"]):
+        if status[p["request_id"]] == "ok":
+            _merge_one(state, p["keep_id"], p["drop_id"])
+    out = {t: list(v.values()) for t, v in state.items()}
+    out["status"] = status
+    return out
+
+
+def merge_until_stable(store, pairs):
+    state = _state(store)
+    pending = sorted(pairs, key=lambda r: r["request_id"])
+    outcomes = []
+    rnd = 0
+    while pending:
+        rnd += 1
+        used = set()
+        nxt = []
+        for p in pending:
+            s = _status(state["people"], state["enrollments"], state["certifications"], p, used)
+            if s != "ok":
+                outcomes.append((p["request_id"], s, None))
+            elif p["keep_id"] in used or p["drop_id"] in used:
+                nxt.append(p)
+            else:
+                _merge_one(state, p["keep_id"], p["drop_id"])
+                used.update((p["keep_id"], p["drop_id"]))
+                outcomes.append((p["request_id"], "merged", rnd))
+        pending = nxt
+    return dict(outcomes=outcomes, **{t: list(v.values()) for t, v in state.items()})
