@@ -180,7 +180,7 @@ def headline_counts(store: Store) -> dict:
     }
 
 
-def _one_row(parts) -> DataFrame:
+def side_by_side(parts) -> DataFrame:
     """Put one-row aggregates side by side.
 
     Each part is a global aggregate with exactly one row, so the join on a
@@ -195,7 +195,7 @@ def _one_row(parts) -> DataFrame:
 
 def dashboard_stats(store: Store) -> DataFrame:
     h = headline_counts(store)
-    out = _one_row([h["people"], h["courses"], h["batches"], h["enrollments"], h["certs"]])
+    out = side_by_side([h["people"], h["courses"], h["batches"], h["enrollments"], h["certs"]])
     return out.select(
         *[F.col(c).cast("bigint") for c in ("people", "courses", "batches", "enrollments", "scholarships", "certs")]
     )

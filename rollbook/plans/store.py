@@ -48,4 +48,4 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     mapped = totals.join(countries.select(F.col("country_name").alias("country")), "country", "left_semi").agg(
         F.count("*").cast("bigint").alias("mapped_countries")
     )
-    return reports._one_row([stats, coverage, mapped])
+    return reports.side_by_side([stats, coverage, mapped])
