@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import normalize_date
+from rollbook.functions.dates import parse_date_text, squeeze, with_normalized_dates
 from rollbook.functions.flags import parse_attended as attended_flag
 from rollbook.functions.text import BULK_NULL_TOKENS, bulk_null, clean, usable
 from rollbook.schema import FEED_ORDER, PERSON_FIELDS, TEMPLATE_COLUMNS
@@ -31,7 +31,7 @@ def clean_strings(feed: DataFrame, cols=TEMPLATE_COLUMNS) -> DataFrame:
 
 
 def normalize_dates(feed: DataFrame, cols=("start_date", "end_date", "issue_date")) -> DataFrame:
-    return feed.select(*_KEYS, *[normalize_date(c).alias(c) for c in cols])
+    return with_normalized_dates(feed, {c: F.col(c) for c in cols}, keep=_KEYS)
 
 
 def parse_attended(feed: DataFrame) -> DataFrame:
@@ -121,9 +121,11 @@ def prepare_feed(feed: DataFrame, mode: str = UPLOAD, default_batch_type: str =
     """Everything ingest needs from a feed row, cleaned once.
 
     Output columns: the order keys (received_at, upload_id, line_no), valid,
-    email, course, the eight person fields, secondary, batch_type, start_date,
-    end_date, attended, fee_waiver, organization, phone, domain, notes, cert,
-    issue_date.  Rows delivered twice stay twice: they apply twice.
+    email, course, the eight person fields (p_*), secondary, batch_type,
+    start_date, end_date, attended, fee_waiver, organization, phone, domain,
+    notes, cert, issue_date.  Rows delivered twice stay twice: they apply twice.
+    Cleaning runs in a first projection and date parsing in a second, so each
+    cell is cleaned once however many date patterns are tried.
     """
     _check_mode(mode)
     for c in TEMPLATE_COLUMNS:
@@ -136,18 +138,16 @@ def prepare_feed(feed: DataFrame, mode: str = UPLOAD, default_batch_type: str =
     def cl(c):
         return clean(raw(c))
 
-    cols = [F.col(c) for c in FEED_ORDER]
-    cols += [
+    dates = ["start_date", "end_date"] + (["issue_date"] if mode == BULK else [])
+    staged = feed.select(
+        *[F.col(c) for c in FEED_ORDER],
         valid_row(mode).alias("valid"),
         cl("primary_email").alias("email"),
         cl("course").alias("course"),
-    ]
-    cols += [cl(c).alias(f"p_{c}") for c in PERSON_FIELDS]
-    cols += [
+        *[cl(c).alias(f"p_{c}") for c in PERSON_FIELDS],
         (cl("secondary_email") if mode == UPLOAD else F.lit(None).cast("string")).alias("secondary"),
         resolve_batch_type(feed, mode, default_batch_type).alias("batch_type"),
-        normalize_date(raw("start_date")).alias("start_date"),
-        normalize_date(raw("end_date")).alias("end_date"),
+        *[cl(c).alias(f"_c_{c}") for c in dates],
         attended_flag(raw("attended")).alias("attended"),
         cl("fee_waiver").alias("fee_waiver"),
         cl("organization").alias("organization"),
@@ -155,9 +155,17 @@ def prepare_feed(feed: DataFrame, mode: str = UPLOAD, default_batch_type: str =
         cl("domain").alias("domain"),
         cl("notes").alias("notes"),
         certificate_id(mode).alias("cert"),
-        (normalize_date(raw("issue_date")) if mode == BULK else F.lit(None).cast("string")).alias("issue_date"),
-    ]
-    return feed.select(*cols)
+    )
+    staged = staged.select("*", *[squeeze(f"_c_{c}").alias(f"_s_{c}") for c in dates])
+    parsed = {c: parse_date_text(f"_s_{c}", f"_c_{c}").alias(c) for c in dates}
+    if "issue_date" not in parsed:
+        parsed["issue_date"] = F.lit(None).cast("string").alias("issue_date")
+    cols = [c for c in staged.columns if not c.startswith(("_c_", "_s_"))]
+    out = staged.select(*cols, *parsed.values())
+    order = [*FEED_ORDER, "valid", "email", "course", *[f"p_{c}" for c in PERSON_FIELDS], "secondary",
+             "batch_type", "start_date", "end_date", "attended", "fee_waiver", "organization", "phone",
+             "domain", "notes", "cert", "issue_date"]
+    return out.select(*order)
 
 
 __all__ = [
