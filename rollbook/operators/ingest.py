@@ -266,15 +266,36 @@ class Ingest:
 
     @functools.cached_property
     def upload_report(self) -> DataFrame:
-        """Per upload: new_people, existing_people, new_enrollments, skipped."""
+        """Per upload: new_people, existing_people, new_enrollments, skipped.
+
+        Counting needs no new ids: an email is new when no stored person has
+        it, and a (person, batch) pair is new unless its email, course and
+        batch key all resolve to stored rows whose pair is already enrolled.
+        Each is counted in the upload of its first valid row.
+        """
         per_upload = self.rows.groupBy("upload_id").agg(
             F.count_if("valid").alias("v"), F.count_if(~F.col("valid")).alias("r")
         )
+        delta = self._people_delta
         new_people = (
-            self.email_map.filter("is_new").groupBy(F.col("first_upload_id").alias("upload_id"))
+            delta.filter(F.col("person_id").isNull())
+            .groupBy(F.col("first.upload_id").alias("upload_id"))
             .agg(F.count("*").alias("new_people"))
         )
-        new_enr = self.new_enrollments.groupBy("upload_id").agg(F.count("*").alias("new_enrollments"))
+        pairs = self.valid.groupBy("email", *FEED_BATCH_KEY).agg(F.min(_seq()).alias("first"))
+        stored_courses = self.base.courses.select(F.col("id").alias("course_id"), F.col("name").alias("course"))
+        stored_batches = self.base.batches.groupBy(*BATCH_KEY).agg(F.min("id").alias("batch_id"))
+        resolved = _null_safe_join(
+            pairs.join(delta.select("email", "person_id"), "email", "left").join(stored_courses, "course", "left"),
+            stored_batches,
+            BATCH_KEY,
+            "left",
+        )
+        enrolled = self.base.enrollments.select("person_id", "batch_id")
+        new_pairs = resolved.join(enrolled, ["person_id", "batch_id"], "left_anti")
+        new_enr = new_pairs.groupBy(F.col("first.upload_id").alias("upload_id")).agg(
+            F.count("*").alias("new_enrollments")
+        )
         out = per_upload.join(new_people, "upload_id", "left").join(new_enr, "upload_id", "left")
         np_, ne = F.coalesce("new_people", F.lit(0)), F.coalesce("new_enrollments", F.lit(0))
         return out.select(
