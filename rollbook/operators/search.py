@@ -25,25 +25,41 @@ from rollbook.store import Store
 PERSON_ORDER = ("first_name", "last_name", "id")
 
 
-def enrollment_rows(store: Store) -> DataFrame:
-    """Each enrollment with its batch, course and certification (NULL when absent)."""
-    e = store.enrollments.select(
+BATCH_PARTS = ("batch_type", "start_date", "course_id", "course_name")
+COURSE_PARTS = ("course_id", "course_name")
+
+
+def enrollment_rows(store: Store, needs=None) -> DataFrame:
+    """Each enrollment with its batch, course and certification (NULL when absent).
+
+    ``needs`` names the columns a caller reads; joins that add none of them
+    are left out.  Every join is a left join on the joined table's key, so a
+    left-out join can only have added columns, never removed rows.
+    """
+    needs = None if needs is None else set(needs)
+
+    def wants(cols):
+        return needs is None or bool(needs & set(cols))
+
+    rows = store.enrollments.select(
         F.col("id").alias("enrollment_id"), "person_id", "batch_id", "fee_waiver"
     )
-    b = store.batches.select(
-        F.col("id").alias("batch_id"), F.col("course_id").alias("_course"), "batch_type", "start_date"
-    )
-    # The course id of a row is the joined course's, NULL when the course is missing.
-    c = store.courses.select(
-        F.col("id").alias("_course"), F.col("id").alias("course_id"), F.col("name").alias("course_name")
-    )
-    cert = store.certifications.select("person_id", "batch_id", "certificate_id")
-    return (
-        e.join(b, "batch_id", "left")
-        .join(c, "_course", "left")
-        .drop("_course")
-        .join(cert, ["person_id", "batch_id"], "left")
-    )
+    if wants(BATCH_PARTS):
+        b = store.batches.select(
+            F.col("id").alias("batch_id"), F.col("course_id").alias("_course"), "batch_type", "start_date"
+        )
+        rows = rows.join(b, "batch_id", "left")
+        if wants(COURSE_PARTS):
+            # The course id of a row is the joined course's, NULL when the course is missing.
+            c = store.courses.select(
+                F.col("id").alias("_course"), F.col("id").alias("course_id"), F.col("name").alias("course_name")
+            )
+            rows = rows.join(c, "_course", "left")
+        rows = rows.drop("_course")
+    if wants(("certificate_id",)):
+        cert = store.certifications.select("person_id", "batch_id", "certificate_id")
+        rows = rows.join(cert, ["person_id", "batch_id"], "left")
+    return rows
 
 
 def person_activity(store: Store) -> DataFrame:
@@ -143,6 +159,22 @@ def _row_condition(f: Filters) -> Column | None:
     return _and(cond)
 
 
+def _row_columns(f: Filters):
+    """The joined-row columns the set row filters read."""
+    cols = set()
+    if f.course is not None:
+        cols.add("course_id")
+    if f.waiver is not None:
+        cols.add("fee_waiver")
+    if f.has_cert is not None:
+        cols.add("certificate_id")
+    if f.batch_type is not None:
+        cols.add("batch_type")
+    if f.start_from is not None or f.start_to is not None:
+        cols.add("start_date")
+    return cols
+
+
 def _and(conds):
     out = None
     for c in conds:
@@ -172,7 +204,7 @@ def search_people(store: Store, filters: Filters | None = None, **kwargs) -> Dat
         people = people.filter(pcond)
     rcond = _row_condition(f)
     if rcond is not None:
-        rows = enrollment_rows(store)
+        rows = enrollment_rows(store, _row_columns(f))
         # Only enrollments of existing people form joined rows.
         matches = rows.filter(rcond).select(F.col("person_id").alias("id"))
         hit = people.join(matches, "id", "left_semi")
