@@ -71,3 +71,21 @@ def course_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_summary(spark: SparkSession, root: str) -> DataFrame:
     return ops.batch_summary(load_store(spark, root))
+
+
+def person_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every person with their enrollment history and addresses as sorted arrays."""
+    return ops.person_profiles(load_store(spark, root))
+
+
+def export_people_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the scholarship-with-certificate cohort as CSV and read the files back."""
+    from rollbook.operators.search import preset
+    from rollbook.session import work_path
+    from rollbook.sources.export import export_people
+
+    path = work_path(spark, "export")
+    export_people(preset(load_store(spark, root), "scholarship_cert"), path)
+    return spark.read.option("header", True).option("escape", '"').schema(
+        "`ID` string, `First Name` string, `Last Name` string, `Email` string, `City` string, `Country` string"
+    ).csv(path)
