@@ -78,3 +78,14 @@ def test_normalize_dates_examples(spark):
     assert out == cases
     again = df.select(normalize_date(normalize_date(F.col("d"))).alias("n")).collect()
     assert sorted(map(repr, (r["n"] for r in again))) == sorted(map(repr, cases.values()))
+
+
+def test_ingest_stages_match_sql(spark):
+    from rollbook.plans import ingest as jobs
+    from rollbook.plans import ingest_sql
+    from tests.oracle import assert_same
+
+    root = data_dir("odd")
+    assert_same(jobs.assign_ids(spark, root), root, ingest_sql.NEW_COURSE_IDS_SQL)
+    assert_same(jobs.upsert_courses(spark, root), root, ingest_sql.COURSES_AFTER_UPSERT_SQL)
+    assert_same(jobs.upsert_people(spark, root), root, ingest_sql.PEOPLE_AFTER_UPSERT_SQL)
