@@ -67,7 +67,7 @@ def usable(c) -> Column:
 
 
 def ascii_lower(c) -> Column:
-    """Lower-case A-Z only, as SQLite's LIKE folds case."""
+    """Lower-case A-Z only; other letters keep their case when matching."""
     return F.translate(col_of(c), _UPPER, _LOWER)
 
 
