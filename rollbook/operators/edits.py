@@ -25,8 +25,8 @@ PROFILE_FIELDS = ("first_name", "last_name", "primary_phone", "city", "country",
 
 
 def known_edits(edits: DataFrame, table: DataFrame) -> DataFrame:
-    """Edits whose target exists; delivered copies of an edit (same edit_seq) count once."""
-    return edits.dropDuplicates(["edit_seq"]).join(table.select("id"), "id", "left_semi")
+    """Edits whose target exists; a delivered copy of an edit (an equal row) counts once."""
+    return edits.distinct().join(table.select("id"), "id", "left_semi")
 
 
 def latest_edit(edits: DataFrame, fields) -> DataFrame:
