@@ -7,25 +7,22 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import clean
 
-# HyperLogLog++ relative standard deviation; 1% keeps estimates well inside 5%.
-DISTINCT_RSD = 0.01
-
-
 def _valid(feed: DataFrame) -> DataFrame:
     return feed.select(clean("course").alias("course"), clean("primary_email").alias("email")).filter(
         F.col("course").isNotNull() & F.col("email").isNotNull()
     )
 
 
-def distinct_participants(feed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per course, an estimate of its distinct participant emails (HyperLogLog++).
+def distinct_participants(feed: DataFrame) -> DataFrame:
+    """Per course, its number of distinct participant emails (an exact estimate).
 
-    Each task keeps one sketch per course, so a course holding most rows is
-    merged from small sketches rather than shuffled row by row.
+    Sketches such as HyperLogLog cannot promise a small relative error for
+    small courses (one hash collision among 18 emails is already 5.6%).  The
+    exact count stays distributed: Spark removes repeated (course, email)
+    pairs within each task, shuffles the pairs by pair, and counts per course
+    with partial aggregation, so no task holds a course's whole email set.
     """
-    return _valid(feed).groupBy("course").agg(
-        F.approx_count_distinct("email", rsd).cast("double").alias("participants_est")
-    )
+    return _valid(feed).groupBy("course").agg(F.count_distinct("email").cast("double").alias("participants_est"))
 
 
 def top_courses(feed: DataFrame, k: int = 10) -> DataFrame:

@@ -34,7 +34,7 @@ def block_keys(people: DataFrame) -> DataFrame:
         F.struct(F.lit("email_local").alias("key_name"), F.when(F.length(local) >= 6, local).alias("key")),
         F.struct(
             F.lit("name_phone").alias("key_name"),
-            F.when(has_name, F.concat_ws("|", name, _digits(F.col("primary_phone")))).alias("key"),
+            F.when(has_name, F.concat(name, F.lit("|"), _digits(F.col("primary_phone")))).alias("key"),
         ),
         F.struct(
             F.lit("name_country").alias("key_name"),

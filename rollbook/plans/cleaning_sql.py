@@ -56,3 +56,15 @@ BULK_COUNTS_SQL = f"""
 SELECT count(*) AS rows_processed, count({strip(bulk('certificate_id'))}) AS certs_imported
 FROM feed_rows WHERE {strip(bulk('course'))} IS NOT NULL AND {strip(bulk('primary_email'))} IS NOT NULL
 """
+
+_VALID_COURSE_EMAIL = f"""
+SELECT {strip('course')} AS course, {strip('primary_email')} AS email FROM feed_rows
+WHERE {strip('course')} IS NOT NULL AND {strip('primary_email')} IS NOT NULL
+"""
+DISTINCT_PARTICIPANTS_SQL = f"""
+SELECT course, CAST(count(DISTINCT email) AS DOUBLE) AS participants_est FROM ({_VALID_COURSE_EMAIL}) GROUP BY course
+"""
+TOP_COURSES_SQL = f"""
+SELECT course, CAST(count(*) AS DOUBLE) AS rows_est FROM ({_VALID_COURSE_EMAIL})
+GROUP BY course ORDER BY rows_est DESC, course LIMIT 10
+"""

@@ -35,3 +35,38 @@ def test_merge_rounds_match_model(spark, root):
     _, outcomes = ops.merge_until_stable(store, pairs)
     got = sorted((r["request_id"], r["status"], r["merge_round"]) for r in outcomes.collect())
     assert got == sorted(want["outcomes"])
+
+
+def test_validation_and_preview_match_sql(spark, root):
+    from rollbook.plans import merge as jobs
+    from rollbook.plans import merge_sql
+    from tests.oracle import assert_same
+
+    assert_same(jobs.merge_validate(spark, root), root, merge_sql.MERGE_STATUS_SQL)
+    assert_same(jobs.merge_preview(spark, root), root, merge_sql.MERGE_PREVIEW_SQL)
+
+
+def test_survivors_follow_merged_chains(spark, root):
+    store = load_store(spark, root)
+    pairs = spark.read.parquet(f"{root}/merge_pairs.parquet")
+    want = sequential.merge_until_stable({t: records(store.table(t)) for t in TABLES}, records(pairs))
+    by_request = {p["request_id"]: p for p in records(pairs)}
+    maps = {by_request[r]["drop_id"]: by_request[r]["keep_id"] for r, s, _ in want["outcomes"] if s == "merged"}
+    merged = spark.createDataFrame(
+        [(d, k) for d, k in maps.items()], "drop_id long, keep_id long"
+    )
+    got = {r["person_id"]: (r["survivor_id"], r["hops"]) for r in ops.resolve_survivors(store.people, merged).collect()}
+    for pid in (r["id"] for r in records(store.people.select("id"))):
+        cur, hops = pid, 0
+        while cur in maps:
+            cur, hops = maps[cur], hops + 1
+        assert got[pid] == (cur, hops)
+
+
+def test_survivors_of_a_long_chain(spark):
+    from rollbook.schema import STORE_SCHEMAS as S
+
+    people = spark.createDataFrame([(i, None, None, None, None, None, None, None, None, None) for i in range(1, 11)], S["people"])
+    merged = spark.createDataFrame([(i, i + 1) for i in range(1, 10)], "drop_id long, keep_id long")
+    got = {r["person_id"]: (r["survivor_id"], r["hops"]) for r in ops.resolve_survivors(people, merged).collect()}
+    assert got == {i: (10, 10 - i) for i in range(1, 11)}
