@@ -26,8 +26,10 @@ class ActivityUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        zone = spark.conf.get("spark.sql.session.timeZone")
         rows = batch.select(
-            F.to_date("received_at").alias("day"),
+            # The UTC calendar date of receipt, whatever the session's time zone.
+            F.to_date(F.to_utc_timestamp("received_at", zone)).alias("day"),
             "upload_id",
             clean("primary_email").alias("email"),
             (~(usable("course") & usable("primary_email"))).alias("bad"),
