@@ -7,6 +7,7 @@ written last, so readers only ever see whole snapshots.
 
 from __future__ import annotations
 
+import concurrent.futures
 import functools
 import uuid
 
@@ -86,9 +87,16 @@ def save_store(store: Store, root: str, tables=STORE_TABLES) -> str:
     """
     spark = store.people.sparkSession
     path = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
-    for name in tables:
+
+    def write(name):
         df = conform(name, store.table(name))
         df.sortWithinPartitions("id").write.mode("errorifexists").parquet(f"{path}/{name}.parquet")
+
+    # The tables are independent jobs; submitting them together lets small
+    # tables share the cluster instead of waiting for each other.
+    with concurrent.futures.ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     fs, marker = _marker_path(spark, path)
     fs.create(marker, False).close()
     return path
