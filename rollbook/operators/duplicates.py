@@ -58,13 +58,10 @@ def key_weights(keys: DataFrame, accepted: DataFrame) -> DataFrame:
         .groupBy("key_name")
         .agg(F.count_distinct("request_id").alias("hits"))
     )
-    total = accepted.agg(F.count("*").alias("n"))
+    total = accepted.count()
     names = keys.select("key_name").distinct()
-    return (
-        names.join(shared, "key_name", "left")
-        .withColumn("_one", F.lit(1))
-        .join(total.withColumn("_one", F.lit(1)), "_one")
-        .select("key_name", ((F.coalesce("hits", F.lit(0)) + 1) / (F.col("n") + 2)).alias("weight"))
+    return names.join(shared, "key_name", "left").select(
+        "key_name", ((F.coalesce("hits", F.lit(0)) + 1) / F.lit(total + 2)).alias("weight")
     )
 
 

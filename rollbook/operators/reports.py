@@ -180,16 +180,16 @@ def headline_counts(store: Store) -> dict:
 
 
 def side_by_side(parts) -> DataFrame:
-    """Put one-row aggregates side by side.
+    """Put one-row aggregates side by side in one row.
 
-    Each part is a global aggregate with exactly one row, so the join on a
-    constant key pairs one row with one row.
+    Each part is a global aggregate with exactly one row and its own columns;
+    stacking them and taking each column's only non-NULL value needs no join.
     """
-    out = None
-    for df in parts:
-        df = df.withColumn("_one", F.lit(1))
-        out = df if out is None else out.join(df, "_one")
-    return out.drop("_one")
+    out = parts[0]
+    for df in parts[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    cols = [c for df in parts for c in df.columns]
+    return out.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def dashboard_stats(store: Store) -> DataFrame:
