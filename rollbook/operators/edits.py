@@ -227,34 +227,39 @@ def enrollment_certificates(store: Store) -> DataFrame:
 BATCH_EDIT_SCHEMA = "edit_seq long, id long, accepted boolean, start_date string, end_date string, notes string"
 
 
-def _replay_batch_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay the edits of one (course_id, batch_type) group in edit_seq order.
+def _replay_batch_partition(batches):
+    """Replay edits per (course_id, batch_type), rows sorted by group, kind, edit_seq.
 
-    Rows of kind 'batch' give an edited batch's stored dates; rows of kind
-    'edit' are the edits, with ``static_clash`` set when a batch nobody edits
-    already holds the edit's full key.
+    Rows of kind 'batch' (sorted first in a group) give an edited batch's
+    stored dates; rows of kind 'edit' are the edits in edit_seq order, with
+    ``static_clash`` set when a batch nobody edits already holds the edit's
+    full key.  State carries across Arrow batches because rows arrive sorted.
     """
-    batches = pdf[pdf["kind"] == "batch"]
-    state = {int(r.id): (r.start_date, r.end_date) for r in batches.itertuples(index=False)}
-    out = []
-    for r in pdf[pdf["kind"] == "edit"].sort_values("edit_seq").itertuples(index=False):
-        key = (r.start_date, r.end_date)
-        full = all(v is not None and not (isinstance(v, float) and pd.isna(v)) for v in key)
-        clash = full and (
-            bool(r.static_clash) or any(bid != int(r.id) and k == key for bid, k in state.items())
-        )
-        if not clash:
-            state[int(r.id)] = key
-        out.append((int(r.edit_seq), int(r.id), not clash, r.start_date, r.end_date, r.notes))
-    return pd.DataFrame(out, columns=["edit_seq", "id", "accepted", "start_date", "end_date", "notes"])
+    group, state = object(), {}
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples(index=False):
+            key_of_group = (r.course_id, r.batch_type)
+            if key_of_group != group:
+                group, state = key_of_group, {}
+            if r.kind == "batch":
+                state[int(r.id)] = (r.start_date, r.end_date)
+                continue
+            key = (r.start_date, r.end_date)
+            full = all(v is not None and not (isinstance(v, float) and pd.isna(v)) for v in key)
+            clash = full and (bool(r.static_clash) or any(b != int(r.id) and k == key for b, k in state.items()))
+            if not clash:
+                state[int(r.id)] = key
+            out.append((int(r.edit_seq), int(r.id), not clash, r.start_date, r.end_date, r.notes))
+        yield pd.DataFrame(out, columns=["edit_seq", "id", "accepted", "start_date", "end_date", "notes"])
 
 
 def batch_edit_outcomes(store: Store, edits: DataFrame) -> DataFrame:
     """Every known batch edit with whether it was accepted.
 
     Only edited batches can change, so each (course_id, batch_type) group
-    replays just its edited batches and their edits; a clash with a batch no
-    one edits is found beforehand by a join.
+    replays just its edited batches and their edits, in partitions sorted by
+    group; a clash with a batch no one edits is found beforehand by a join.
     """
     b = store.batches
     e = known_edits(edits, b).select("id", "edit_seq", "start_date", "end_date", "notes")
@@ -275,10 +280,13 @@ def batch_edit_outcomes(store: Store, edits: DataFrame) -> DataFrame:
         "course_id", "batch_type", F.lit("batch").alias("kind"), "id", F.lit(None).cast("long").alias("edit_seq"),
         "start_date", "end_date", F.lit(None).cast("string").alias("notes"), F.lit(False).alias("static_clash"),
     )
+    rows = edit_rows.unionByName(batch_rows).withColumn(
+        "_kind_order", F.when(F.col("kind") == "batch", F.lit(0)).otherwise(F.lit(1))
+    )
     return (
-        edit_rows.unionByName(batch_rows)
-        .groupBy("course_id", "batch_type")
-        .applyInPandas(_replay_batch_group, BATCH_EDIT_SCHEMA)
+        rows.repartition("course_id", "batch_type")
+        .sortWithinPartitions("course_id", "batch_type", "_kind_order", "edit_seq", "id")
+        .mapInPandas(_replay_batch_partition, BATCH_EDIT_SCHEMA)
     )
 
 
