@@ -11,14 +11,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; raises if the session names none."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
