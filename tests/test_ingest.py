@@ -89,3 +89,25 @@ def test_ingest_stages_match_sql(spark):
     assert_same(jobs.assign_ids(spark, root), root, ingest_sql.NEW_COURSE_IDS_SQL)
     assert_same(jobs.upsert_courses(spark, root), root, ingest_sql.COURSES_AFTER_UPSERT_SQL)
     assert_same(jobs.upsert_people(spark, root), root, ingest_sql.PEOPLE_AFTER_UPSERT_SQL)
+
+
+def test_rerun_applies_no_upload_twice(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from rollbook.plans.ingest import apply_uploads
+
+    root = data_dir("sf0.001")
+    feed = spark.read.parquet(f"{root}/feed_rows.parquet")
+    # Files apply in order of receipt, so the first run takes the earliest half.
+    arrivals = feed.groupBy("upload_id").agg(F.min("received_at").alias("at")).collect()
+    uploads = [r["upload_id"] for r in sorted(arrivals, key=lambda r: (r["at"], r["upload_id"]))]
+    early = feed.filter(F.col("upload_id").isin(uploads[: len(uploads) // 2]))
+    once = apply_uploads(spark, root, feed, f"{scratch}/once")
+    again = apply_uploads(spark, once, feed, f"{scratch}/again")
+    half = apply_uploads(spark, root, early, f"{scratch}/half")
+    rest = apply_uploads(spark, half, feed, f"{scratch}/rest")
+    for table in STORE_TABLES:
+        cols = STORE_SCHEMAS[table].fieldNames()
+        first = as_rows(load_store(spark, once).table(table), cols)
+        assert as_rows(load_store(spark, again).table(table), cols) == first, table
+        assert as_rows(load_store(spark, rest).table(table), cols) == first, table
