@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import mixing, quality
+from rollbook.llm import mixing, quality, repeats, simhash
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -32,3 +32,14 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "source", "copies"
     )
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: 3-word shingles, up to 3 differing bits."""
+    groups = simhash.near_duplicates(read(spark, root, "documents").select("doc_id", "text"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once bytes under 100-byte strings that occur earlier are cut out."""
+    return repeats.digest_kept(repeats.remove_repeats(read(spark, root, "documents").select("doc_id", "text")))
