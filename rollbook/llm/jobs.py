@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import mixing, quality, repeats, simhash
+from rollbook.llm import language_model, mixing, quality, repeats, simhash
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -43,3 +43,13 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once bytes under 100-byte strings that occur earlier are cut out."""
     return repeats.digest_kept(repeats.remove_repeats(read(spark, root, "documents").select("doc_id", "text")))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them, chosen by a hash of the id."""
+    held_out = "crc32(cast(doc_id AS string)) % 10 = 0"
+    scored = language_model.score(read(spark, root, "documents").select("doc_id", "text"), f"NOT ({held_out})")
+    return scored.select(
+        "doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )

@@ -149,19 +149,30 @@ def _phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The windows of the phrases asked for in each text: core keeps a phrase's windows in one partition."""
+    found, held = [], 0
+
+    def flush() -> Iterator[pd.DataFrame]:
+        core, window, doc, start = (np.concatenate(x) for x in zip(*found))
+        yield from _earliest(core, window, doc, start, np.ones(len(start), np.int32))
+
     for batch in batches:
         for row in batch.itertuples(index=False):
             data = np.frombuffer(row.text.encode("utf-8", "surrogatepass"), np.uint8)
             asked = np.array([(a["start"], a["n"], a["core"]) for a in row.phrases], np.int64)
-            asked = asked[np.argsort(asked[:, 0])]
             for at in range(0, len(data) - LENGTH + 1, PIECE):
                 here = asked[(asked[:, 0] >= at) & (asked[:, 0] < at + PIECE)]
-                if len(here):
-                    hashes = Hashes(data[at: at + PIECE + LENGTH - 1])
-                    n = here[:, 1]
-                    start = np.repeat(here[:, 0] - at - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-                    yield from _earliest(np.repeat(here[:, 2], n).view(np.uint64), hashes.of(start, start + LENGTH),
-                                         np.full(len(start), row.doc_id, np.int64), start + at, np.ones(len(start), np.int64))
+                if not len(here):
+                    continue
+                n = here[:, 1]
+                start = np.repeat(here[:, 0] - at - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
+                window = Hashes(data[at: at + PIECE + LENGTH - 1]).of(start, start + LENGTH)
+                found.append((np.repeat(here[:, 2], n).view(np.uint64), window, np.full(len(start), row.doc_id, np.int64), start + at))
+                held += len(start)
+                if held >= PIECE // 2:
+                    yield from flush()
+                    found, held = [], 0
+    if found:
+        yield from flush()
 
 
 def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
