@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.llm import mixing, quality
+from rollbook.llm import mixing, pieces, quality, repeats, simhash
 from rollbook.session import materialize
 
 
@@ -19,14 +19,32 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.keep_good(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each SimHash group."""
+    return simhash.keep_one(docs, shingle=3, distance=3)
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 100 bytes or more that occur earlier in the corpus."""
+    return repeats.trim_documents(docs)
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents none, one or two times, so that each source meets its target."""
     return mixing.repeat_rows(docs)
 
 
+def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode the texts; the ids decode to them again."""
+    return pieces.encode(docs, pieces.model_bytes())
+
+
 STAGES = [
     ("quality rules", quality_rules),
-    ("source mix", mix_sources),
+    ("near duplicates", near_duplicates),
+    ("repeated passages", repeated_passages),
+    ("source mix", source_mix),
+    ("token ids", token_ids),
 ]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import language_model, mixing, quality, repeats, simhash
+from rollbook.llm import language_model, licences, mixing, pieces, quality, repeats, simhash, url_templates, vectors
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -53,3 +53,29 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest other embeddings, by cosine, of every fiftieth one."""
+    table = read(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = vectors.nearest(table, F.col("id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document, compared with the reference encoder and decoded again."""
+    return pieces.encode(read(spark, root, "documents").select("doc_id", "text"), pieces.model_bytes())
+
+
+#: Hosts and path starts with a fixed verdict.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on the URL of every page, by rule or by its path template."""
+    return url_templates.judge(read(spark, root, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences declared in every document and the licence sentences they were told by."""
+    return licences.scan(read(spark, root, "documents").select("doc_id", "text")).drop("text")
