@@ -5,10 +5,12 @@ equal tokenizer from it: the normaliser, the marker for spaces, unigram scores
 or the merges that a BPE model's scores imply, and byte fallback.
 
 No piece of a usual model holds a space marker after another character.  Where
-that is so, texts are parted before such markers without changing the result,
-and the parts are what parity is checked on: each distinct part of a task's
-texts is encoded by the sentencepiece library too, and a text with a part that
-differs gets that library's ids.  Other models are compared on whole texts.
+that is so, texts can be parted before such markers without changing the
+result.  A task then encodes each distinct part once, in multithreaded batches,
+and joins the ids of each text's parts.  Parity is verified on the same parts:
+the sentencepiece library encodes each of them too, its ids are the ones used,
+and every text says whether both libraries agree on all its parts.  Other models
+are encoded and compared on whole texts.
 
 NULL and empty texts have no ids.
 """
@@ -119,42 +121,53 @@ def build(model: Model):
 
 
 class Encoder:
-    """Encodes lists of texts, checking them against the sentencepiece library."""
+    """Encodes lists of texts, checking the result against the sentencepiece library."""
 
     def __init__(self, data: bytes):
         import sentencepiece
 
         model = read_model(data)
-        self.fast, self.model = build(model), model
+        self.fast = build(model)
         self.plain = sentencepiece.SentencePieceProcessor(model_proto=data)
-        # Parts can be checked one by one only if the normaliser leaves them as they are.
-        self.by_part = parts_are_safe(model) and not model.charsmap and not model.strip_spaces and model.dummy_prefix
-        self.checked: set[str] = set()
-        self.differing: set[str] = set()
+        # Parts stand alone only if the normaliser leaves them as they are.
+        self.by_part = (
+            parts_are_safe(model) and not model.charsmap and not model.strip_spaces and model.dummy_prefix
+            and any(text == MARK for text, _, _ in model.pieces)
+        )
+        # A single space is a part only at the end of a text; no text of its own yields that.
+        self.space = np.array([self.plain.piece_to_id(MARK)], np.int32).tobytes()
         self.part = re.compile(" *[^ ]+| +")
+        self.known = {" ": self.space}  # ids of each part, as 32-bit integers
+        self.differing: set[str] = set()
+        self.lossy: set[str] = set()
 
-    def _fast(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.fast.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
+        """Ids by the sentencepiece library, whether both libraries agree, and whether decoding restores the text."""
+        right = self.plain.encode(texts, num_threads=1)
+        same = [e.ids == r for e, r in zip(self.fast.encode_batch_fast(texts, add_special_tokens=False), right)]
+        back = [a == b for a, b in zip(self.fast.decode_batch(right, skip_special_tokens=False), texts)]
+        return [np.array(r, np.int32) for r in right], same, back
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
-        """Ids of each text, and whether both libraries agree on it."""
-        ids = self._fast(texts)
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
         if not self.by_part:
-            right = self.plain.encode(texts, num_threads=1)
-            return right, [a == b for a, b in zip(ids, right)]
+            return self._whole(texts)
+        if len(self.known) > HELD_PARTS:
+            self.known = {" ": self.space}
         # The marker that starts a text is a space like any other, and so is one typed as such.
-        parts = [set(self.part.findall(" " + t.replace(MARK, " "))) if t else set() for t in texts]
-        new = list(set().union(*parts) - self.checked - self.differing)
-        texts_of = [p[1:] if p[0] == " " else p for p in new]
-        for part, a, b in zip(new, self._fast(texts_of), self.plain.encode(texts_of, num_threads=1)):
-            (self.checked if a == b else self.differing).add(part)
-        same = [self.differing.isdisjoint(p) for p in parts]
-        for k, good in enumerate(same):
-            if not good:
-                ids[k] = self.plain.encode(texts[k])
-        if len(self.checked) > HELD_PARTS:
-            self.checked = set()
-        return ids, same
+        parts = [self.part.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
+        new = list(set().union(*parts) - self.known.keys())
+        for part, ids, same, back in zip(new, *self._whole([p[1:] for p in new])):
+            self.known[part] = ids.tobytes()
+            if not same:
+                self.differing.add(part)
+            if not back:
+                self.lossy.add(part)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in parts]
+        return (
+            ids,
+            [not self.differing or self.differing.isdisjoint(p) for p in parts],
+            [MARK not in t and (not self.lossy or self.lossy.isdisjoint(p)) for t, p in zip(texts, parts)],
+        )
 
 
 @lru_cache(maxsize=1)
@@ -193,12 +206,10 @@ def encode(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             for call in _calls(texts):
-                ids, same = encoder.encode(texts[call])
-                back = encoder.fast.decode_batch(ids, skip_special_tokens=False)
+                ids, same, back = encoder.encode(texts[call])
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[call], "n_tokens": [len(x) for x in ids],
-                    "ids": [np.array(x, np.int32) for x in ids], "agreed": same,
-                    "round_trip": [a == b for a, b in zip(back, texts[call])],
+                    "ids": ids, "agreed": same, "round_trip": back,
                 })
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
