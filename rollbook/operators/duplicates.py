@@ -20,7 +20,7 @@ from rollbook.store import Store
 
 def _digits(c: Column) -> Column:
     d = F.regexp_replace(c, "[^0-9]", "")
-    return F.when(F.length(d) >= 7, F.substring(d, -7, 7))
+    return F.when(d != "", F.right(d, F.lit(7)))
 
 
 def block_keys(people: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def block_keys(people: DataFrame) -> DataFrame:
     has_name = clean("first_name").isNotNull() & clean("last_name").isNotNull()
     keys = F.array(
         F.struct(F.lit("email_ci").alias("key_name"), email.alias("key")),
-        F.struct(F.lit("email_local").alias("key_name"), F.when(F.length(local) >= 6, local).alias("key")),
+        F.struct(F.lit("email_local").alias("key_name"), local.alias("key")),
         F.struct(
             F.lit("name_phone").alias("key_name"),
             F.when(has_name, F.concat(name, F.lit("|"), _digits(F.col("primary_phone")))).alias("key"),

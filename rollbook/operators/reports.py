@@ -263,7 +263,7 @@ def country_json(counts: DataFrame) -> DataFrame:
 
 def course_summary(store: Store) -> DataFrame:
     """Batches and enrollments per course, keeping zeros, ordered by name."""
-    per_batch = store.enrollments.groupBy("batch_id").agg(F.count_distinct("id").alias("n"))
+    per_batch = store.enrollments.groupBy("batch_id").agg(F.count("*").alias("n"))
     per_course = (
         store.batches.select(F.col("id").alias("batch_id"), "course_id")
         .join(per_batch, "batch_id", "left")

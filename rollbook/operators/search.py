@@ -110,8 +110,8 @@ class Filters:
             return v or None
 
         def choice(v):
-            v = text(v)
-            return None if v == "any" else v
+            """Choices are compared as given, padding included."""
+            return None if v in (None, "", "any") else v
 
         course = text(self.course)
         return Filters(

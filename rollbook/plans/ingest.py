@@ -45,20 +45,16 @@ def apply_uploads(
     done = applied_uploads(spark, store_root)
     pending = feed.join(done, "upload_id", "left_anti")
     run = ops.ingest(load_store(spark, store_root), pending, UPLOAD, default_batch_type)
-    path = save_store(run.store, out_root)
     ledger = done.unionByName(pending.select("upload_id").distinct())
-    ledger.write.parquet(f"{path}/{LEDGER}.parquet")
-    run.rejected.write.parquet(f"{path}/quarantine.parquet")
-    run.upload_report.write.parquet(f"{path}/upload_report.parquet")
-    return path
+    # A snapshot counts as complete only with its ledger, or a re-run would apply its files twice.
+    notes = {LEDGER: ledger, "quarantine": run.rejected, "upload_report": run.upload_report}
+    return save_store(run.store, out_root, notes=notes)
 
 
 def rebuild(spark: SparkSession, feed: DataFrame, out_root: str) -> str:
     """Build a whole store from nothing out of a feed in bulk mode; returns its path."""
     run = ops.ingest(empty_store(spark), feed, BULK)
-    path = save_store(run.store, out_root)
-    run.bulk_report.write.parquet(f"{path}/bulk_report.parquet")
-    return path
+    return save_store(run.store, out_root, notes={"bulk_report": run.bulk_report})
 
 
 def ingest_upload(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,6 @@ def export_people_csv(spark: SparkSession, root: str) -> DataFrame:
 
     path = work_path(spark, "export")
     export_people(preset(load_store(spark, root), "scholarship_cert"), path)
-    return spark.read.option("header", True).option("escape", '"').schema(
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(
         "`ID` string, `First Name` string, `Last Name` string, `Email` string, `City` string, `Country` string"
     ).csv(path)

@@ -18,15 +18,15 @@ def export_people(df: DataFrame, path: str) -> None:
     """Write a people result as CSV with display headers, in the result's order.
 
     The dialect matches common spreadsheet CSV: quotes doubled, values never
-    trimmed, '' written as an empty cell.  Every output file carries the
-    header.  Lines end with LF: Spark's CSV writer takes a one-character
-    line separator only.
+    trimmed, '' written as an empty cell, lines ended by CRLF.  Every output
+    file carries the header.
     """
     out = df.select(*[df[c].cast("string").alias(h) for c, h in EXPORT_HEADERS])
     (
         out.write.option("header", True)
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("lineSep", "\r\n")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -78,12 +78,13 @@ def _marker_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def save_store(store: Store, root: str, tables=STORE_TABLES) -> str:
+def save_store(store: Store, root: str, tables=STORE_TABLES, notes: dict[str, DataFrame] | None = None) -> str:
     """Write the store as a new snapshot folder under ``root`` and return its path.
 
     Each table is written sorted by id inside its files so Parquet statistics
-    let key lookups skip data.  The marker is created after every table is
-    written; ``load_snapshot`` refuses folders without it.
+    let key lookups skip data.  ``notes`` are further tables that belong to the
+    snapshot, such as the ledger of applied uploads.  The marker is created
+    after every table is written; ``load_snapshot`` refuses folders without it.
     """
     spark = store.people.sparkSession
     path = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
@@ -97,6 +98,8 @@ def save_store(store: Store, root: str, tables=STORE_TABLES) -> str:
     with concurrent.futures.ThreadPoolExecutor(max_workers=len(tables)) as pool:
         for done in [pool.submit(write, name) for name in tables]:
             done.result()
+    for name, df in (notes or {}).items():
+        df.write.parquet(f"{path}/{name}.parquet")
     fs, marker = _marker_path(spark, path)
     fs.create(marker, False).close()
     return path

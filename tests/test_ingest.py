@@ -1,5 +1,7 @@
 """Ingest operators against the row-at-a-time model, on whole test tables."""
 
+import os
+
 import pytest
 
 from rollbook.operators.ingest import ingest
@@ -111,3 +113,19 @@ def test_rerun_applies_no_upload_twice(spark, scratch):
         first = as_rows(load_store(spark, once).table(table), cols)
         assert as_rows(load_store(spark, again).table(table), cols) == first, table
         assert as_rows(load_store(spark, rest).table(table), cols) == first, table
+
+
+def test_snapshot_without_its_ledger_is_not_complete(spark, scratch, sf0001):
+    from rollbook.store import is_complete, save_store
+
+    class Unwritable:
+        """Stands for a ledger whose write fails."""
+
+        @property
+        def write(self):
+            raise OSError("stopped")
+
+    with pytest.raises(OSError):
+        save_store(load_store(spark, sf0001), scratch, notes={"applied_uploads": Unwritable()})
+    (folder,) = os.listdir(scratch)
+    assert not is_complete(spark, os.path.join(scratch, folder))

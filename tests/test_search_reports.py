@@ -22,8 +22,6 @@ CASES = [
     (search.preset_multi_course, search_sql.MULTI_COURSE_SQL),
     (search.lookup_by_key, search_sql.PEOPLE_NAMED_BY_MERGE_REQUESTS_SQL),
     (search.person_activity, search_sql.ACTIVITY_ROWS_SQL),
-    (reports.enrollment_history, reports_sql.HISTORY_ROWS_SQL),
-    (reports.enrollment_details, reports_sql.ENROLLMENT_DETAILS_SQL),
     (reports.batch_details, reports_sql.BATCHES_WITH_COURSE_SQL),
     (reports.batch_roster, reports_sql.BATCH_ROSTER_SQL),
     (reports.report_labels, reports_sql.REPORT_LABELS_SQL),
@@ -65,3 +63,58 @@ def test_cleaning_jobs_match_sql(spark):
         (ingest.bulk_report, cleaning_sql.BULK_COUNTS_SQL),
     ]:
         assert_same(job(spark, root), root, sql)
+
+
+def _store(spark, **rows):
+    """A store of made-up rows, each given as a dict of the columns that matter."""
+    from rollbook.schema import STORE_SCHEMAS, STORE_TABLES
+    from rollbook.store import Store
+
+    table = lambda t: [tuple(r.get(c) for c in STORE_SCHEMAS[t].names) for r in rows.get(t, [])]
+    return Store(**{t: spark.createDataFrame(table(t), STORE_SCHEMAS[t]) for t in STORE_TABLES})
+
+
+def test_history_lists_latest_start_first(spark):
+    from rollbook.operators.reports import enrollment_details, enrollment_history
+
+    store = _store(
+        spark,
+        people=[{"id": 1, "first_name": "Ann", "last_name": "Bo"}, {"id": 2, "last_name": "Cy"}],
+        courses=[{"id": 5, "name": "Maps"}],
+        batches=[{"id": k, "course_id": 5, "batch_type": "public", "start_date": d}
+                 for k, d in ((7, "2024-01-01"), (8, "2024-05-01"), (9, None))],
+        enrollments=[{"id": k, "person_id": p, "batch_id": b, "attended": 1}
+                     for k, p, b in ((1, 1, 7), (2, 1, 9), (3, 1, 8), (4, 2, 8))],
+        certifications=[{"id": 6, "person_id": 1, "batch_id": 8, "certificate_id": "C-1"}],
+    )
+    seen = [(r["person_id"], r["id"], r["course_name"], r["start_date"], r["certificate_id"], r["cert_id"])
+            for r in enrollment_history(store).collect()]
+    assert seen == [
+        (1, 3, "Maps", "2024-05-01", "C-1", 6), (1, 1, "Maps", "2024-01-01", None, None),
+        (1, 2, "Maps", None, None, None), (2, 4, "Maps", "2024-05-01", None, None),
+    ]
+    named = {(r["id"], r["first_name"], r["last_name"]) for r in enrollment_details(store).collect()}
+    assert named == {(1, "Ann", "Bo"), (2, "Ann", "Bo"), (3, "Ann", "Bo"), (4, None, "Cy")}
+
+
+def test_choice_filters_are_compared_as_given(spark):
+    from rollbook.operators.search import search_people
+
+    store = _store(
+        spark,
+        people=[{"id": 1}, {"id": 2}],
+        courses=[{"id": 5, "name": "Maps"}],
+        batches=[{"id": 7, "course_id": 5, "batch_type": "public"}, {"id": 8, "course_id": 5, "batch_type": "public "}],
+        enrollments=[{"id": k, "person_id": k, "batch_id": 6 + k, "attended": 0} for k in (1, 2)],
+    )
+    assert [r["id"] for r in search_people(store, batch_type="public ").collect()] == [2]
+
+
+def test_constraint_audit_counts_a_repeated_key(spark):
+    from rollbook.operators.constraints import check_constraints
+
+    total = lambda *names: sum(
+        r[-1] for r in check_constraints(_store(spark, courses=[{"id": k, "name": n} for k, n in enumerate(names)])).collect()
+    )
+    assert total("Maps", "GIS") == 0
+    assert total("Maps", "Maps") > 0
