@@ -33,7 +33,7 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 #: Characters encoded in one call, and distinct parts remembered as checked.
-CALL_CHARS, HELD_PARTS = 500_000, 300_000
+CALL_CHARS, HELD_PARTS = 500_000, 800_000
 
 
 class Model(NamedTuple):
