@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.ids import assign_ids
 from rollbook.session import materialize
 
-LENGTH, CORE = 100, 32
+LENGTH, CORE = 100, 48
 #: Bytes handled at once; longer texts are parsed piece by piece.
 PIECE = 1 << 20
 
@@ -126,12 +126,15 @@ def _removed(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFra
 
 def _earliest(core, phrase, doc, start, n) -> Iterator[pd.DataFrame]:
     """Of equal phrases in one batch, the earliest as a candidate; the others as removed ranges."""
+    arrays = core, phrase, doc, start, n
     order = np.lexsort((start, doc, phrase, core))
-    core, phrase, doc, start, n = (x[order] for x in (core, phrase, doc, start, n))
+    core, phrase, doc, start, n = (x[order] for x in arrays)
     again = np.concatenate(([False], (core[1:] == core[:-1]) & (phrase[1:] == phrase[:-1])))[: len(core)]
-    first = ~again
-    yield pd.DataFrame({"core": core[first].view(np.int64), "phrase": phrase[first].view(np.int64),
-                        "doc_id": doc[first], "start": start[first], "n": n[first].astype(np.int32)})
+    # Candidates leave in the order they came, document by document, which the shuffle compresses best.
+    first = np.sort(order[~again])
+    kept = [x[first] for x in arrays]
+    yield pd.DataFrame({"core": kept[0].view(np.int64), "phrase": kept[1].view(np.int64), "doc_id": kept[2],
+                        "start": kept[3], "n": kept[4].astype(np.int32)})
     if again.any():
         yield _removed(doc[again], start[again], start[again] + n[again] + LENGTH - 1)
 
@@ -273,12 +276,14 @@ def trim_documents(docs: DataFrame) -> DataFrame:
     Needs unique ids.  A character cut in half goes as a whole, and n_chars, if
     there is such a column, is counted anew.
     """
-    cut = remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept"))
-    trimmed = docs.join(cut, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-    text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("�"), F.lit(""))
-    )
-    out = trimmed.withColumn("text", text).where(F.col("_kept").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    cut = remove_repeats(docs).select(F.col("doc_id").alias("_id"), F.col("n_removed").alias("_n"), F.col("kept").alias("_kept"))
+    # The texts come back from the cut, so only the other columns need to meet them.
+    rest = docs.withColumn("text", F.col("text").isNotNull())
+    joined = rest.join(cut, rest["doc_id"].eqNullSafe(F.col("_id")))
+    plain = F.col("_kept").cast("string")
+    whole = F.replace(F.make_valid_utf8(plain), F.lit("\ufffd"), F.lit(""))
+    out = joined.withColumn("text", F.when(F.col("text"), F.when(F.col("_n") > 0, whole).otherwise(plain)))
+    out = out.where((F.col("_n") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        out = out.withColumn("n_chars", F.when(F.col("_n") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
