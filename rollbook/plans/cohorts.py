@@ -9,23 +9,23 @@ from rollbook.operators import approx
 from rollbook.operators import ingest as ingest_ops
 from rollbook.operators.search import preset
 from rollbook.plans.ingest import apply_uploads, read_feed
-from rollbook.plans.merge import merge_store
+from rollbook.plans.merge import merge_requests
 from rollbook.session import work_path
-from rollbook.store import load_store, reload
+from rollbook.store import load_snapshot, load_store
 
 
 def cohort_after_upload(spark: SparkSession, root: str) -> DataFrame:
     """Scholarship holders with a certificate, searched in the store after ingest."""
     path = apply_uploads(spark, root, read_feed(spark, root), work_path(spark, "ingest"))
-    return preset(reload(load_store(spark, root), path), "scholarship_cert")
+    return preset(load_snapshot(spark, path), "scholarship_cert")
 
 
 def merge_then_reupload(spark: SparkSession, root: str) -> DataFrame:
     """Dropped people's primary addresses that the feed brings back as people."""
     store = load_store(spark, root)
     pairs = spark.read.parquet(f"{root}/merge_pairs.parquet")
-    merged, path = merge_store(spark, store, pairs, work_path(spark, "merge"))
-    status = spark.read.parquet(f"{path}/merge_status.parquet")
+    merged = merge_requests(spark, root, pairs, work_path(spark, "merge"))
+    status = spark.read.parquet(merged.files["merge_status"])
     after = ingest_ops.ingest(merged, read_feed(spark, root)).people
     dropped = status.filter(F.col("status") == "ok").join(
         store.people.select(F.col("id").alias("drop_id"), F.col("primary_email").alias("email")), "drop_id"

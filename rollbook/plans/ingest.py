@@ -1,10 +1,11 @@
 """Ingest jobs: upload-mode ingest into an existing store and the bulk rebuild.
 
-``apply_uploads`` is the production job: it reads a store snapshot and a feed,
-skips uploads the store has already applied (so a re-run after a stop never
-applies a file twice), writes the rejected rows to a quarantine folder, writes
-the new store as a snapshot with its ledger of applied uploads, and writes the
-per-upload report.  The other functions expose single stages for inspection.
+``upload_files`` and ``rebuild_from_files`` are the production jobs: they read CSV
+files and commit the result to a store folder, where the next job opens it.
+``apply_uploads`` skips uploads the store has already applied (so a re-run after
+a stop never applies a file twice) and writes the rejected rows, the ledger of
+applied uploads and the per-upload report with the snapshot.  The other
+functions expose single stages for inspection.
 """
 
 from __future__ import annotations
@@ -13,24 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import ingest as ops
 from rollbook.operators.cleaning import BULK, UPLOAD
+from rollbook.operators.reports import table_counts
 from rollbook.session import work_path
-from rollbook.store import empty_store, load_store, reload, save_store
-
-LEDGER = "applied_uploads"
+from rollbook.sources.csv_feed import read_uploads
+from rollbook.store import LEDGER, Store, empty_store, load_snapshot, load_store, save_store
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/feed_rows.parquet")
 
 
-def applied_uploads(spark: SparkSession, store_root: str) -> DataFrame:
+def applied_uploads(spark: SparkSession, store: Store) -> DataFrame:
     """Upload ids a store already holds (empty for a store without a ledger)."""
-    path = f"{store_root}/{LEDGER}.parquet"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        return spark.read.parquet(path)
+    if LEDGER in store.files:
+        return spark.read.parquet(store.files[LEDGER])
     return spark.createDataFrame([], "upload_id bigint")
 
 
@@ -38,34 +35,53 @@ def apply_uploads(
     spark: SparkSession,
     store_root: str,
     feed: DataFrame,
-    out_root: str,
+    out_root: str | None = None,
     default_batch_type: str = "public",
 ) -> str:
-    """Apply every upload not yet applied; returns the new snapshot's path."""
-    done = applied_uploads(spark, store_root)
+    """Apply every upload not yet applied; returns the new snapshot's path.
+
+    The result is committed to the store itself unless ``out_root`` names another folder.
+    """
+    store = load_store(spark, store_root)
+    done = applied_uploads(spark, store)
     pending = feed.join(done, "upload_id", "left_anti")
-    run = ops.ingest(load_store(spark, store_root), pending, UPLOAD, default_batch_type)
+    run = ops.ingest(store, pending, UPLOAD, default_batch_type)
     ledger = done.unionByName(pending.select("upload_id").distinct())
     # A snapshot counts as complete only with its ledger, or a re-run would apply its files twice.
     notes = {LEDGER: ledger, "quarantine": run.rejected, "upload_report": run.upload_report}
-    return save_store(run.store, out_root, notes=notes)
+    return save_store(run.store, out_root or store_root, notes=notes)
 
 
 def rebuild(spark: SparkSession, feed: DataFrame, out_root: str) -> str:
-    """Build a whole store from nothing out of a feed in bulk mode; returns its path."""
+    """Build a whole store out of a feed in bulk mode, in place of any store in ``out_root``.
+
+    Prints the row count of each table and returns the new snapshot's path.
+    """
     run = ops.ingest(empty_store(spark), feed, BULK)
-    return save_store(run.store, out_root, notes={"bulk_report": run.bulk_report})
+    path = save_store(run.store, out_root, notes={"bulk_report": run.bulk_report})
+    table_counts(load_snapshot(spark, path)).show(truncate=False)
+    return path
+
+
+def upload_files(spark: SparkSession, store_root: str, paths, form_batch_type: str | None = None) -> str:
+    """Add uploaded CSV files to the store; files it already holds are skipped."""
+    return apply_uploads(spark, store_root, read_uploads(spark, paths, UPLOAD, form_batch_type))
+
+
+def rebuild_from_files(spark: SparkSession, store_root: str, paths) -> str:
+    """Replace the store by one built from CSV files."""
+    return rebuild(spark, read_uploads(spark, paths, BULK), store_root)
 
 
 def ingest_upload(spark: SparkSession, root: str) -> DataFrame:
     """Enrollments of the store after ingesting every upload of the feed."""
     path = apply_uploads(spark, root, read_feed(spark, root), work_path(spark, "ingest"))
-    return ops.enrollments_with_keys(reload(load_store(spark, root), path))
+    return ops.enrollments_with_keys(load_snapshot(spark, path))
 
 
 def ingest_rebuild(spark: SparkSession, root: str) -> DataFrame:
     path = rebuild(spark, read_feed(spark, root), work_path(spark, "rebuild"))
-    return ops.enrollments_with_keys(reload(load_store(spark, root), path))
+    return ops.enrollments_with_keys(load_snapshot(spark, path))
 
 
 def _upload(spark: SparkSession, root: str) -> ops.Ingest:
@@ -111,6 +127,8 @@ def bulk_report(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "apply_uploads",
     "rebuild",
+    "upload_files",
+    "rebuild_from_files",
     "ingest_upload",
     "ingest_rebuild",
     "upsert_courses",

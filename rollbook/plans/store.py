@@ -15,18 +15,18 @@ from rollbook.store import load_snapshot, load_store, save_store
 def store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Save the store as a new snapshot, read it back with fixed schemas, check counts."""
     store = load_store(spark, root)
-    path = save_store(store, work_path(spark, "snapshot"))
+    path = save_store(store, work_path(spark, "snapshot"), copy=True)
     saved = load_snapshot(spark, path)
     counts = None
     for name in STORE_TABLES:
         pair = store.table(name).agg(F.count("*").alias("before")).select(
             F.lit(name).alias("t"), "before"
-        ).join(saved[name].agg(F.count("*").alias("after")).select(F.lit(name).alias("t"), "after"), "t")
+        ).join(saved.table(name).agg(F.count("*").alias("after")).select(F.lit(name).alias("t"), "after"), "t")
         counts = pair if counts is None else counts.unionByName(pair)
     bad = [r["t"] for r in counts.collect() if r["before"] != r["after"]]
     if bad:
         raise RuntimeError(f"snapshot {path} lost rows in {bad}")
-    return saved["people"]
+    return saved.people
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """The store: six tables as one immutable bundle of DataFrames.
 
 A write never changes a table in place.  Operators return a new ``Store``;
-``save_store`` writes it as a new snapshot folder whose completion marker is
-written last, so readers only ever see whole snapshots.
+``save_store`` writes the changed tables into a new snapshot folder.  The
+snapshot's completion marker lists where each table lies, so tables that did
+not change stay where they are.  Last, a numbered file under ``_commits`` makes
+the snapshot the current one, and ``load_store`` on the same folder opens it.
 """
 
 from __future__ import annotations
 
 import concurrent.futures
 import functools
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +20,25 @@ from pyspark.sql import functions as F
 from rollbook.schema import STORE_SCHEMAS, STORE_TABLES
 
 SNAPSHOT_MARKER = "_SNAPSHOT_COMPLETE"
+COMMITS = "_commits"
+#: Upload ids the store already holds; passed on from snapshot to snapshot.
+LEDGER = "applied_uploads"
 
 
 class Store:
-    """The six tables; each is read from storage only when first used."""
+    """The six tables; each is read from storage only when first used.
 
-    def __init__(self, **tables):
+    ``files`` says where tables lie that have not changed since they were read,
+    ``opened`` from which folder and commit the store was read.
+    """
+
+    def __init__(self, files: dict[str, str] | None = None, opened: tuple[str, int] | None = None, **tables):
         missing = set(STORE_TABLES) - set(tables)
         if missing:
             raise TypeError(f"missing tables: {sorted(missing)}")
         self._tables = dict(tables)
+        self.files = dict(files or {})
+        self.opened = opened
 
     def table(self, name: str) -> DataFrame:
         value = self._tables[name]
@@ -44,7 +56,7 @@ class Store:
     def replace(self, **tables: DataFrame) -> "Store":
         merged = dict(self._tables)
         merged.update({k: conform(k, v) for k, v in tables.items()})
-        return Store(**merged)
+        return Store({k: v for k, v in self.files.items() if k not in tables}, self.opened, **merged)
 
     def tables(self):
         return {name: self.table(name) for name in STORE_TABLES}
@@ -58,36 +70,78 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return conform(name, spark.read.parquet(f"{root}/{name}.parquet"))
+def _hadoop(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _create(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    fs, hpath = _hadoop(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def _text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _hadoop(spark, path)
+    source = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def latest_commit(spark: SparkSession, root: str) -> int:
+    """Number of the newest commit in a store folder; 0 if it has none."""
+    fs, folder = _hadoop(spark, f"{root}/{COMMITS}")
+    if not fs.exists(folder):
+        return 0
+    return max((int(f.getPath().getName()) for f in fs.listStatus(folder)), default=0)
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return conform(name, spark.read.parquet(path))
 
 
 def load_store(spark: SparkSession, root: str) -> Store:
-    """Read the six tables from ``root/<table>.parquet``."""
-    return Store(**{name: functools.partial(read_table, spark, root, name) for name in STORE_TABLES})
+    """Open a store folder at its newest commit, a single snapshot, or a plain folder of ``<table>.parquet``."""
+    root = root.rstrip("/")
+    number = latest_commit(spark, root)
+    snapshot = f"{root}/{_text(spark, f'{root}/{COMMITS}/{number:010d}')}" if number else root
+    if number or is_complete(spark, snapshot):
+        files = json.loads(_text(spark, f"{snapshot}/{SNAPSHOT_MARKER}"))
+    else:
+        fs, hpath = _hadoop(spark, root)
+        base = fs.makeQualified(hpath).toString()
+        files = {name: f"{base}/{name}.parquet" for name in STORE_TABLES}
+    tables = {name: functools.partial(read_table, spark, files[name], name) for name in STORE_TABLES}
+    return Store(files, (root, number), **tables)
 
 
 def empty_store(spark: SparkSession) -> Store:
     return Store(**{name: spark.createDataFrame([], STORE_SCHEMAS[name]) for name in STORE_TABLES})
 
 
-def _marker_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOT_MARKER}")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-def save_store(store: Store, root: str, tables=STORE_TABLES, notes: dict[str, DataFrame] | None = None) -> str:
-    """Write the store as a new snapshot folder under ``root`` and return its path.
+def save_store(store: Store, root: str, notes: dict[str, DataFrame] | None = None, copy: bool = False) -> str:
+    """Make ``store`` the current content of the folder ``root``; returns the new snapshot's path.
 
-    Each table is written sorted by id inside its files so Parquet statistics
+    Only tables that changed since they were read are written, or all of them
+    with ``copy``.  Each is sorted by id inside its files so Parquet statistics
     let key lookups skip data.  ``notes`` are further tables that belong to the
-    snapshot, such as the ledger of applied uploads.  The marker is created
-    after every table is written; ``load_snapshot`` refuses folders without it.
+    snapshot, such as the ledger of applied uploads.
+
+    A stop before the last step leaves the earlier store current.  If another job
+    has committed to ``root`` since the store was read from there, the commit
+    fails and nothing of the other job's work is lost.
     """
     spark = store.people.sparkSession
-    path = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+    root = root.rstrip("/")
+    number = 1 + (store.opened[1] if store.opened and store.opened[0] == root else latest_commit(spark, root))
+    folder = f"snapshot-{uuid.uuid4().hex}"
+    fs, hpath = _hadoop(spark, f"{root}/{folder}")
+    path = fs.makeQualified(hpath).toString()
+    files = {} if copy else {k: v for k, v in store.files.items() if k in (*STORE_TABLES, LEDGER)}
 
     def write(name):
         df = conform(name, store.table(name))
@@ -95,28 +149,27 @@ def save_store(store: Store, root: str, tables=STORE_TABLES, notes: dict[str, Da
 
     # The tables are independent jobs; submitting them together lets small
     # tables share the cluster instead of waiting for each other.
-    with concurrent.futures.ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        for done in [pool.submit(write, name) for name in tables]:
+    changed = [name for name in STORE_TABLES if name not in files]
+    with concurrent.futures.ThreadPoolExecutor(max_workers=len(STORE_TABLES)) as pool:
+        for done in [pool.submit(write, name) for name in changed]:
             done.result()
     for name, df in (notes or {}).items():
         df.write.parquet(f"{path}/{name}.parquet")
-    fs, marker = _marker_path(spark, path)
-    fs.create(marker, False).close()
+    files |= {name: f"{path}/{name}.parquet" for name in (*changed, *(notes or {}))}
+    if copy and LEDGER in store.files:
+        files.setdefault(LEDGER, store.files[LEDGER])
+    _create(spark, f"{path}/{SNAPSHOT_MARKER}", json.dumps(files))
+    _create(spark, f"{root}/{COMMITS}/{number:010d}", folder)
     return path
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    fs, marker = _marker_path(spark, path)
+    fs, marker = _hadoop(spark, f"{path}/{SNAPSHOT_MARKER}")
     return bool(fs.exists(marker))
 
 
-def load_snapshot(spark: SparkSession, path: str, tables=STORE_TABLES) -> dict:
-    """Read a finished snapshot with the fixed schemas."""
+def load_snapshot(spark: SparkSession, path: str) -> Store:
+    """Open one finished snapshot, current or not."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"{path} is not a complete snapshot")
-    return {name: spark.read.schema(STORE_SCHEMAS[name]).parquet(f"{path}/{name}.parquet") for name in tables}
-
-
-def reload(store: Store, path: str) -> Store:
-    """Load a saved snapshot as a store; its plans start at the files."""
-    return Store(**load_snapshot(store.people.sparkSession, path))
+    return load_store(spark, path)

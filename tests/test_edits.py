@@ -68,3 +68,40 @@ def test_batch_edit_clash_is_rejected(spark):
     )
     outcomes = {r["edit_seq"]: r["accepted"] for r in ops.batch_edit_outcomes(store, edits).collect()}
     assert outcomes == {10: False, 11: True, 12: True, 13: True, 14: True}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_inserted_ids_follow_the_current_maximum(spark, seed):
+    """Made-up requests: each deletes one person's rows, then inserts rows above the largest id left."""
+    import random
+
+    from rollbook.operators.sequence import number_inserts
+
+    rng = random.Random(seed)
+    held = [(i, rng.randrange(6)) for i in range(5, 25)]
+    requests = [(s, rng.choice([None, *range(6)])) for s in range(60)]
+    # Rows of person 9 are never deleted; one person gets most requests.
+    claims = [(f"a{s}-{k}", s, k, rng.choice([0, 0, 0, 1, 2, 9 if s > 40 else 3]), 0)
+              for s, _ in requests for k in range(rng.randrange(4))]
+    alive, deleted = {i: (p, None) for i, p in held}, set()
+    for seq, clears in requests:
+        for i in [i for i, (p, _) in alive.items() if p == clears]:
+            if alive.pop(i)[1] is None:
+                deleted.add(i)
+        for address, at, _, person, _ in claims:
+            if at == seq:
+                alive[max([10, *alive]) + 1] = (person, address)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that chains cross partitions
+    try:
+        got = number_inserts(
+            spark.createDataFrame(requests, "seq long, clears long"),
+            spark.createDataFrame(claims, "address string, seq long, position int, person_id long, is_primary int"),
+            spark.createDataFrame(held, "id long, person_id long"),
+            spark.createDataFrame([(10,)], "id long"),
+        ).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r["id"]: (r["person_id"], r["email"]) for r in got if r["change"] == "insert"} == {
+        i: v for i, v in alive.items() if v[1] is not None
+    }
+    assert {r["id"] for r in got if r["change"] == "delete"} == deleted

@@ -126,6 +126,6 @@ def test_snapshot_without_its_ledger_is_not_complete(spark, scratch, sf0001):
             raise OSError("stopped")
 
     with pytest.raises(OSError):
-        save_store(load_store(spark, sf0001), scratch, notes={"applied_uploads": Unwritable()})
+        save_store(load_store(spark, sf0001), scratch, copy=True, notes={"applied_uploads": Unwritable()})
     (folder,) = os.listdir(scratch)
     assert not is_complete(spark, os.path.join(scratch, folder))
