@@ -53,7 +53,9 @@ def test_upload_edit_merge_search_share_one_store(spark, scratch, store):
     merge = spark.createDataFrame([(1, ids["a@t"], ids["c@t"])], "request_id long, keep_id long, drop_id long")
     merge_requests(spark, store, merge)
     assert _emails(spark, store) == ["a@t", "b@t"]
-    assert [r["first_name"] for r in search_people(load_store(spark, store), course="Stats").collect()] == ["Ann"]
+    merged = load_store(spark, store)
+    (stats,) = merged.courses.filter("name = 'Stats'").collect()
+    assert [r["first_name"] for r in search_people(merged, course=stats["id"]).collect()] == ["Ann"]
     # An upload after the merge still knows which files were applied.
     upload_files(spark, store, [first, second])
     assert _emails(spark, store) == ["a@t", "b@t"]
