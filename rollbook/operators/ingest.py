@@ -314,9 +314,9 @@ class Ingest:
         )
 
 
-def enrollments_with_keys(store: Store) -> DataFrame:
-    """Every enrollment with its person's email, batch key, course name and certificate."""
-    p = store.people.select(F.col("id").alias("person_id"), "primary_email")
+def enrollments_with_keys(store: Store, person=("primary_email",)) -> DataFrame:
+    """Every enrollment with columns of its person, its batch key, course name and certificate."""
+    p = store.people.select(F.col("id").alias("person_id"), *person)
     b = store.batches.select(F.col("id").alias("batch_id"), *BATCH_KEY)
     c = store.courses.select(F.col("id").alias("course_id"), F.col("name").alias("course_name"))
     cert = store.certifications.select("person_id", "batch_id", "certificate_id")
@@ -327,7 +327,7 @@ def enrollments_with_keys(store: Store) -> DataFrame:
         .join(c, "course_id", "left")
         .join(cert, ["person_id", "batch_id"], "left")
         .select(
-            "enrollment_id", "person_id", "batch_id", "primary_email", "course_name", "batch_type",
+            "enrollment_id", "person_id", "batch_id", *person, "course_name", "batch_type",
             "start_date", "end_date", "attended", "fee_waiver", "organization", "phone", "domain",
             "notes", "certificate_id",
         )
