@@ -11,6 +11,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; raises if the session names none."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -35,9 +38,16 @@ def materialize(df, label: str):
 
     This cuts the lineage in one job (``Dataset.checkpoint`` computes the
     plan twice unless cached) and survives lost executors, because the rows
-    live in shared storage rather than in executor memory.
+    live in shared storage rather than in executor memory.  The write's shuffle
+    files go as soon as it ends; Spark would otherwise keep them until the
+    driver collects garbage, which fills the disks in jobs of many steps.
     """
     spark = df.sparkSession
     path = work_path(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.parquet(path)
