@@ -3,10 +3,13 @@
 For each host the tree grows one path segment at a time.  A branch with at
 least ``SUPPORT`` URLs stays by its name if its labels set it apart from its
 parent; rare segments, such as numbers and titles, and branches that are
-statistically alike become one wildcard.  A branch with less than ``SUPPORT``
-URLs grows no further: whatever follows is ``**``.  A template is rejected when
-its share of bad labels, smoothed by the share over all URLs, reaches
-``PURITY``.
+statistically alike become one wildcard.  A folder with labels never joins
+siblings that have none, however small it is, as its labels say nothing about
+them; single pages do, so that a folder's pages can be judged by the labelled
+ones among them.  Below a branch with less than ``SUPPORT`` URLs the
+rest of a path is ``**``.  A template is rejected when more than ``COVERED`` of
+its paths have labels and its share of bad ones, smoothed by the share over all
+URLs, reaches ``PURITY``.
 
 URLs are grouped by host and path before anything else, and every level is a
 plain aggregate, so a host with a third of all URLs is no burden.  NULL URLs and
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rollbook.session import materialize
 
-SUPPORT, PURITY, PRIOR = 20, 0.8, 2.0
+SUPPORT, PURITY, PRIOR, COVERED = 20, 0.8, 2.0, 0.5
 #: Two branches differ if their shares of bad labels lie this many standard errors apart.
 APART = 3.0
 
@@ -65,18 +68,21 @@ def templates(labelled: DataFrame) -> DataFrame:
     while True:
         # Counts of each branch and of the branches together, over different paths.
         branch = open_paths.groupBy("host", "template", F.get("rest", F.lit(0)).alias("segment")).agg(
-            F.count("*").alias("n"), F.sum("bad").alias("b"), F.sum("known").alias("k")
+            F.count("*").alias("n"), F.sum("bad").alias("b"), F.sum("known").alias("k"), F.max(F.size("rest")).alias("depth")
+        )
+        parent = branch.groupBy("host", "template").agg(
+            F.sum("n").alias("pn"), F.sum("b").alias("pb"), F.sum("k").alias("pk"), F.min("k").alias("least")
         )
-        parent = branch.groupBy("host", "template").agg(F.sum("n").alias("pn"), F.sum("b").alias("pb"), F.sum("k").alias("pk"))
         share = F.try_divide("pb", "pk")
         apart = F.abs(F.try_divide("b", "k") - share) > F.lit(APART) * F.sqrt(F.try_divide(share * (1 - share), F.col("k")))
         named = (F.col("n") >= SUPPORT) & (F.col("k") > 0) & (F.col("pk") > 0)
-        # Labels against none at all set a branch apart as well.
-        mixed = (F.col("k") > 0) & (F.col("k") == F.col("pk")) & (F.col("n") < F.col("pn"))
+        # Labels against none at all set a folder of any size apart as well.
+        alone = (F.col("depth") > 1) & (F.col("k") > 0) & (F.col("least") == 0)
+        own_name = (named & F.coalesce(apart, F.lit(False))) | alone
         marks = branch.join(parent, ["host", "template"]).select(
             "host", "template", "segment",
-            F.when(named & (F.coalesce(apart, F.lit(False)) | mixed), F.col("segment")).otherwise("*").alias("mark"),
-            (F.col("pn") < SUPPORT).alias("small"),
+            F.when(own_name, F.col("segment")).otherwise("*").alias("mark"),
+            ((F.col("pn") < SUPPORT) & ~own_name).alias("small"),
         )
         grown = open_paths.withColumn("segment", F.get("rest", F.lit(0))).join(marks, ["host", "template", "segment"])
         grown = materialize(
@@ -96,9 +102,12 @@ def templates(labelled: DataFrame) -> DataFrame:
         leaves = leaves.unionByName(part)
     total = paths.agg(F.sum("bad"), F.sum("known")).first()
     usual = total[0] / total[1] if total[1] else 0.0
-    stats = leaves.groupBy("host", "template").agg(F.sum("bad").alias("b"), F.sum("known").alias("k"))
+    stats = leaves.groupBy("host", "template").agg(
+        F.count("*").alias("n"), F.sum("bad").alias("b"), F.sum((F.col("known") > 0).cast("int")).alias("covered"),
+        F.sum("known").alias("k"),
+    )
     smoothed = (F.col("b") + F.lit(PRIOR * usual)) / (F.col("k") + F.lit(PRIOR))
-    rejected = stats.select("host", "template", ((F.col("k") > 0) & (smoothed >= PURITY)).alias("rejected"))
+    rejected = stats.select("host", "template", ((F.col("covered") > F.lit(COVERED) * F.col("n")) & (smoothed >= PURITY)).alias("rejected"))
     return leaves.join(rejected, ["host", "template"]).select("host", "path", "template", "rejected")
 
 

@@ -117,6 +117,22 @@ def test_url_rules_and_templates(spark):
     assert (got[80]["host"], got[81]["path"]) == ("", "")
 
 
+def test_small_blocked_folders_leave_their_siblings_alone(spark):
+    paths = [("a", "de", 5), ("a", "en", 30), ("b", "de", 15), ("b", "en", 3), ("c", "de", 1), ("c", "en", 1)]
+    urls = [f"http://{host}.example.com/{folder}/{k}" for host, folder, n in paths for k in range(n)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_templates.judge(pages, {"example.com/de/": "block"}).collect():
+        assert r["verdict"] == ("block" if r["path"].startswith("/de/") else "allow"), r
+        assert r["template"].startswith("/de/") == r["path"].startswith("/de/"), r
+
+
+def test_labelled_pages_judge_the_others_of_their_folder(spark):
+    rows = [("x", f"/shop/{k}", 1 if k % 4 else None) for k in range(40)] + [("y", f"/news/{k}", None if k % 4 else 1) for k in range(40)]
+    got = url_templates.templates(spark.createDataFrame(rows, "host string, path string, bad int")).collect()
+    # Labels cover three quarters of one host's pages and one quarter of the other's.
+    assert len(got) == 80 and all(r["rejected"] == r["path"].startswith("/shop/") for r in got)
+
+
 def test_licence_sentences_follow_ordered_rules(spark):
     notice = ("# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance"
               " with the License. You may obtain a copy of the License at x. Unless required by applicable law or agreed to in writing, software")
