@@ -1,7 +1,8 @@
 """Licence scans by recognised sentences.
 
 A text is cut into sentences, those that speak of licences are normalised and
-mapped to identifiers of known licence sentences, and the document's sequence
+mapped to identifiers of the known licence phrases in them, as lists and
+headers often join several in one sentence, and the document's sequence
 of identifiers is matched against ordered rules: the first rule whose sequence
 occurs takes its sentences away, so that a longer notice is not also counted as
 the shorter one inside it.  Sentences that no pattern knows get the identifier
@@ -16,10 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Texts and sentences without any of these words are not looked at further.
-HINT = r"(?i)licen[cs]e|copyright|permission is|redistribut|warrant|public domain|spdx"
+#: Texts and sentences without any of these words are not looked at further; each pattern of SENTENCES holds one.
+HINT = (
+    r"(?i)licen[cs]e|copyright|permission is|redistribut|warrant|public domain|spdx"
+    r"|all rights reserved|in the hope that|required by applicable law|endorse or promote"
+)
+#: A full stop before a small letter ends an abbreviation, as in "Example Inc. nor", and no sentence.
+SENTENCE_END = r"(?<=[.!?]) (?![a-z])"
 
-#: Identifier: pattern of a normalised sentence (lower case, single spaces, no comment marks).
+#: Identifier: pattern in a normalised sentence (lower case, single spaces, no comment marks).
 SENTENCES: dict[str, str] = {
     "spdx-apache-2": r"spdx-license-identifier: apache-2\.0",
     "spdx-mit": r"spdx-license-identifier: mit\b",
@@ -37,7 +43,7 @@ SENTENCES: dict[str, str] = {
     "bsd-use": r"redistribution and use in source and binary forms, with or without modification, are permitted",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
-    "bsd-name": r"neither the name of .* may be used to endorse or promote products",
+    "bsd-name": r"neither the name of .*? may be used to endorse or promote products",
     "cc-by-nc": r"licensed under (a )?(cc by-nc|creative commons attribution-noncommercial) ?4",
     "cc-by-sa": r"licensed under (a )?(cc by-sa|creative commons attribution-sharealike) ?4",
     "cc-by": r"licensed under (a )?(cc by|creative commons attribution) ?4",
@@ -70,17 +76,23 @@ LICENCE_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
 def licence_sentences(text: Column) -> Column:
     """The normalised sentences that hold a hint, in order."""
     plain = F.regexp_replace(F.regexp_replace(text, r"(?m)^[ \t]*(//+|#+|\*+|/\*+|--+)", " "), r"\s+", " ")
-    sentences = F.filter(F.split(plain, r"(?<=[.!?;:]) "), lambda s: s.rlike(HINT))
-    return F.when(text.rlike(HINT), F.transform(sentences, lambda s: F.lower(F.trim(s)))).otherwise(
+    sentences = F.filter(F.split(plain, SENTENCE_END), lambda s: s.rlike(HINT))
+    return F.when(plain.rlike(HINT), F.transform(sentences, lambda s: F.lower(F.trim(s)))).otherwise(
         F.array().cast("array<string>")
     )
 
 
-def _identifier(sentence: Column) -> Column:
-    known = F.lit(None).cast("string")
-    for name, pattern in reversed(SENTENCES.items()):
-        known = F.when(sentence.rlike(pattern), name).otherwise(known)
-    return F.coalesce(known, F.lit("unknown"))
+def _identifiers(sentence: Column) -> Column:
+    """What the sentence holds, in order, or ``unknown``."""
+
+    def name_of(phrase: Column) -> Column:
+        known = F.lit(None).cast("string")
+        for name, pattern in reversed(SENTENCES.items()):
+            known = F.when(phrase.rlike(pattern), name).otherwise(known)
+        return known
+
+    phrases = F.regexp_extract_all(sentence, F.lit("|".join(f"(?:{p})" for p in SENTENCES.values())), F.lit(0))
+    return F.transform(F.when(F.size(phrases) > 0, phrases).otherwise(F.array(F.lit(""))), lambda p: F.coalesce(name_of(p), F.lit("unknown")))
 
 
 def _keyed(names: tuple[str, ...]) -> str:
@@ -91,7 +103,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add sentence_ids (in order), licences (distinct, by rule) and left_over, the sentences no rule took."""
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(_keyed(ids)).alias("key")) for name, ids in LICENCE_RULES])
     found = docs.withColumn(
-        "sentence_ids", F.transform(licence_sentences(F.coalesce(F.col(text), F.lit(""))), _identifier)
+        "sentence_ids", F.flatten(F.transform(licence_sentences(F.coalesce(F.col(text), F.lit(""))), _identifiers))
     )
     sequence = F.array_join(F.transform("sentence_ids", lambda s: F.concat(F.lit("<"), s, F.lit(">"))), "")
     matched = F.aggregate(

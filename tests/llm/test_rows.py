@@ -140,3 +140,39 @@ def test_licence_sentences_follow_ordered_rules(spark):
     got = {r["doc_id"]: r for r in licences.scan(docs(spark, rows)).collect()}
     assert got[1]["licences"] == ["Apache-2.0"] and got[2]["licences"] == ["MIT"]
     assert got[3]["licences"] == [] and got[3]["left_over"] == ["unknown"] and got[4]["sentence_ids"] == []
+
+
+def test_licences_are_told_from_their_real_notices(spark):
+    bsd = (" * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following"
+           " conditions are met:\n *\n * 1. Redistributions of source code must retain the above copyright\n *    notice, this list of conditions"
+           " and the following disclaimer.\n * 2. Redistributions in binary form must reproduce the above copyright\n *    notice, this list of"
+           " conditions and the following disclaimer in the documentation.\n")
+    notices = {
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "# SPDX-License-Identifier: Apache-2.0\n": ["Apache-2.0"],
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as"
+        " published by\nthe Free Software Foundation.\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY"
+        " WARRANTY; without even the implied warranty.": ["GPL"],
+        "It is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License.": ["GPL"],
+        bsd: ["BSD-2-Clause"],
+        bsd + " * 3. Neither the name of Example Inc. nor the names of its contributors\n *    may be used to endorse or promote products"
+        " derived from this software.": ["BSD-3-Clause"],
+        bsd.replace("1. ", "- ").replace("2. ", "- ") + "Neither the name of the University nor the names of its contributors may be used to"
+        " endorse or promote products.": ["BSD-3-Clause"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in it, subject to the following"
+        " conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies.": ["MIT"],
+        "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\n"
+        "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by applicable law or agreed"
+        " to in writing, software is distributed on an \"AS IS\" BASIS.": ["Apache-2.0"],
+        "Licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under the GNU General Public License v2.": ["GPL-2.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Released into the public\ndomain.": ["Public domain"],
+    }
+    rows = [(k, text, 0) for k, text in enumerate(notices)]
+    got = {r["doc_id"]: r for r in licences.scan(docs(spark, rows)).collect()}
+    assert [got[k]["licences"] for k in range(len(rows))] == list(notices.values())
+    alone = licences.scan(docs(spark, [(1, "Made by Example. All rights reserved.", 0)])).first()
+    assert alone["sentence_ids"] == ["all-rights"] and alone["licences"] == []
