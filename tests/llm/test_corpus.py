@@ -73,6 +73,24 @@ def test_context_model_is_a_distribution():
     assert chance[0].argmax() == 0 and chance[2].argmax() == 2
 
 
+def test_tables_settle_where_theory_expects_them():
+    # With one dish, tables follow the prior of the restaurant, whose mean is known.
+    for n, discount in ((5, 0.5), (60, 0.2), (400, 0.7), (1_000_000, 0.2)):
+        seats = seating.Seating(np.full(500, n), np.arange(500), np.ones(500), discount, 1.0, np.random.default_rng(6))
+        found = []
+        for _ in range(200):
+            seats.sweep(np.ones(500))
+            found.append(seats.tables.mean())
+        grown = math.lgamma(1 + discount + n) - math.lgamma(1 + n) - math.lgamma(1 + discount)
+        assert abs(np.mean(found[100:]) / ((math.exp(grown) - 1) / discount) - 1) < 0.05, (n, discount)
+
+
+def test_a_frequent_dish_gets_its_tables_within_one_run():
+    # About 21 tables are expected of a million customers at the least discount.
+    found = [seating.mean_tables(np.array([1_000_000]), np.array([1]), 1, seed, 20, 10)[0] for seed in range(20)]
+    assert 15 < np.mean(found) < 27
+
+
 def test_scores_beat_word_frequencies_on_held_out_texts(spark):
     draw = random.Random(4)
     after = {f"w{k}": [f"w{(3 * k + j) % 40}" for j in range(3)] for k in range(40)}
