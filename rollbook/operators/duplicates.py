@@ -2,16 +2,17 @@
 
 Candidates come from blocking keys (case-folded address, address local part
 with separators removed, name with phone digits, name with country).  Each
-block links its members to the block's smallest id, so a block of n people
-gives n - 1 links and a large block never turns into all pairs.  Each key's
-weight is how often the two people of a past accepted request share it
-(with add-one smoothing); a candidate's score combines the weights of the
-keys it was found by as independent evidence: 1 - prod(1 - weight).
+block links each member to the smallest id it has not been requested with, so a
+block of n people gives at most n links, nobody is left out for an earlier
+request, and a large block never turns into all pairs.  Each key's weight
+is how often the two people of a past accepted request share it (with add-one
+smoothing); a candidate's score combines the weights of all keys the two people
+share as independent evidence: 1 - prod(1 - weight).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import clean
@@ -65,25 +66,46 @@ def key_weights(keys: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def block_links(keys: DataFrame, requested: DataFrame) -> DataFrame:
+    """(keep_id, drop_id): each block member with the smallest id of its block it was not requested with."""
+    block = ["key_name", "key"]
+    seen = requested.select(F.col("keep_id").alias("id"), F.col("drop_id").alias("other"))
+    seen = seen.unionByName(seen.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct()
+    barred = (
+        seen.join(keys, "id")
+        .join(keys.withColumnRenamed("id", "other"), ["other", *block])
+        .groupBy("id", *block)
+        .agg(F.collect_set("other").alias("others"))
+    )
+    # Someone requested with n others finds a partner among the first n + 2 of the block, if there is one.
+    most = barred.agg(F.max(F.size("others"))).first()[0] or 0
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("id"))
+    first = keys.withColumn("place", place).filter(F.col("place") <= most + 2).groupBy(*block).agg(F.collect_list("id").alias("first"))
+    taken = F.array_append(F.coalesce("others", F.array().cast("array<bigint>")), F.col("id"))
+    partner = F.array_min(F.array_except("first", taken))
+    return (
+        keys.join(first.filter(F.size("first") > 1), block)
+        .join(barred, ["id", *block], "left")
+        .select("id", partner.alias("partner"))
+        .filter(F.col("partner").isNotNull())
+        .select(F.least("id", "partner").alias("keep_id"), F.greatest("id", "partner").alias("drop_id"))
+        .distinct()
+    )
+
+
 def suggest_pairs(store: Store, accepted: DataFrame, requested: DataFrame) -> DataFrame:
     """(keep_id, drop_id, score, keys) for likely duplicates not requested before."""
     keys = block_keys(store.people)
-    lead = keys.groupBy("key_name", "key").agg(F.min("id").alias("keep_id"), F.count("*").alias("size"))
-    links = (
-        keys.join(lead.filter("size > 1"), ["key_name", "key"])
-        .filter(F.col("id") != F.col("keep_id"))
-        .select("keep_id", F.col("id").alias("drop_id"), "key_name")
+    shared = (
+        block_links(keys, requested)
+        .join(keys.withColumnRenamed("id", "keep_id"), "keep_id")
+        .join(keys.withColumnRenamed("id", "drop_id"), ["drop_id", "key_name", "key"])
     )
-    weights = key_weights(keys, accepted)
-    scored = (
-        links.join(F.broadcast(weights), "key_name")
+    return (
+        shared.join(F.broadcast(key_weights(keys, accepted)), "key_name")
         .groupBy("keep_id", "drop_id")
         .agg(
             (1 - F.exp(F.sum(F.log1p(-F.least(F.col("weight"), F.lit(0.999)))))).alias("score"),
             F.sort_array(F.collect_set("key_name")).alias("keys"),
         )
     )
-    seen = requested.select("keep_id", "drop_id").unionByName(
-        requested.select(F.col("drop_id").alias("keep_id"), F.col("keep_id").alias("drop_id"))
-    )
-    return scored.join(seen, ["keep_id", "drop_id"], "left_anti")

@@ -60,3 +60,19 @@ def test_suggestions_link_case_variants_without_all_pairs(spark):
     assert all(k < d for k, d in got)
     assert not any(6 in pair for pair in got)
     assert got[(1, 3)]["score"] > 0.5
+
+
+def test_suggestions_keep_everyone_linked_after_requests(spark):
+    from rollbook.operators.duplicates import suggest_pairs
+    from rollbook.schema import STORE_SCHEMAS, STORE_TABLES
+    from rollbook.store import Store
+
+    # Made-up people for the test: five share an address; the second and third also share name and phone.
+    names = {1: ("A", "R", None), 2: ("Ana", "Ruiz", "555-1234567"), 3: ("Ana", "Ruiz", "5551234567"), 4: ("B", "S", None), 5: ("C", "T", None)}
+    rows = [(k, first, last, "team@x.test", phone, None, None, None, None, None) for k, (first, last, phone) in names.items()]
+    tables = {t: spark.createDataFrame([], STORE_SCHEMAS[t]) for t in STORE_TABLES}
+    tables["people"] = spark.createDataFrame(rows, STORE_SCHEMAS["people"])
+    requested = spark.createDataFrame([(1, 1, 2), (2, 4, 1), (3, 2, 4)], "request_id long, keep_id long, drop_id long")
+    got = {(r["keep_id"], r["drop_id"]): r["keys"] for r in suggest_pairs(Store(**tables), requested, requested).collect()}
+    assert set(got) == {(1, 3), (1, 5), (2, 3), (3, 4)}
+    assert got[(2, 3)] == ["email_ci", "email_local", "name_phone"]
