@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import language_model, licences, mixing, pieces, quality, repeats, simhash, url_templates, vectors
+from rollbook.llm import (
+    language_model,
+    licences,
+    lines,
+    mixing,
+    negatives,
+    pieces,
+    quality,
+    repeats,
+    simhash,
+    url_templates,
+    vectors,
+    whitening,
+)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -79,3 +92,23 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licences declared in every document and the licence sentences they were told by."""
     return licences.scan(read(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the first 16 principal directions, scaled to variance one."""
+    table = read(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whitening.whiten(table).withColumnRenamed("id", "vec_id")
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; a seventh of the labels are made wrong."""
+    vec_id = F.col("vec_id")
+    label = F.when(vec_id % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    table = read(spark, root, "embeddings").select(vec_id.alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return negatives.hard_negatives(table, F.col("id") % 100 == 0)
+
+
+def frequent_lines_cut(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once lines of 40 characters or more in 5 documents or more are cut."""
+    cut = lines.cut_frequent_lines(read(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
