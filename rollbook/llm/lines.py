@@ -48,6 +48,8 @@ def frequent_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     hashed = materialize(hashed, "lines")
     held = hashed.select("h1", "h2", "doc_id").distinct()
     shared = held.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
+    # Written, so that the join below reads both sides through exchanges of its own and can split a hot line.
+    shared = materialize(shared, "shared-lines")
     dropped = hashed.join(shared, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     return dropped.groupBy("doc_id", "body").agg(F.sort_array(F.collect_set("at")).alias("at"))
 
