@@ -237,22 +237,18 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Cut every repeated passage out of every text.
+def _ids_repeat(docs: DataFrame) -> bool:
+    return not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
 
-    ``docs`` has doc_id and text.  Returns one row per row: doc_id, n_bytes,
-    n_removed, n_spans (maximal removed runs) and kept, the remaining bytes.  A
-    cut may fall inside a character of several bytes.  NULL texts count as
-    empty.  Where ids repeat or are NULL, rows are ordered by id and text, so
-    the first of several equal rows stays whole.
-    """
-    ids = docs.groupBy("doc_id").count()
-    if not ids.where("count > 1 OR doc_id IS NULL").isEmpty():
-        rows = materialize(assign_ids(docs.select("doc_id", "text"), ["doc_id", "text"], 0, "_row"), "rows")
-        done = remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-        return rows.select("_row", "doc_id").join(done, "_row").drop("_row")
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with _row, a number of its own for every row in the order of id and text."""
+    return materialize(assign_ids(docs, ["doc_id", "text"], 0, "_row"), "rows")
+
+
+def _cut_texts(rows: DataFrame) -> DataFrame:
+    """_row, n_bytes, n_removed, n_spans and kept of every row; ``rows`` has _row and text."""
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
     by_id = texts.repartition("doc_id")  # the same exchange serves both joins below
     found = materialize(_in_corpus_order(texts.mapInPandas(_phrases, _ROWS)), "phrases")
     asked = found.where("n > 0").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "core")).alias("phrases"))
@@ -263,7 +259,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     return by_id.join(ranges.hint("shuffle_hash"), "doc_id", "left").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    ).withColumnRenamed("doc_id", "_row")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Cut every repeated passage out of every text.
+
+    ``docs`` has doc_id and text.  Returns one row per row: doc_id, n_bytes,
+    n_removed, n_spans (maximal removed runs) and kept, the remaining bytes.  A
+    cut may fall inside a character of several bytes.  NULL texts count as
+    empty.  Where ids repeat or are NULL, rows are ordered by id and text, so
+    the first of several equal rows stays whole.
+    """
+    if _ids_repeat(docs):
+        rows = _numbered(docs.select("doc_id", "text"))
+        return rows.select("_row", "doc_id").join(_cut_texts(rows), "_row").drop("_row")
+    return _cut_texts(docs.select(F.col("doc_id").cast("long").alias("_row"), "text")).withColumnRenamed("_row", "doc_id")
 
 
 def digest_kept(cut: DataFrame) -> DataFrame:
@@ -273,13 +284,14 @@ def digest_kept(cut: DataFrame) -> DataFrame:
 def trim_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of the texts; texts that lose every word go.
 
-    Needs unique ids.  A character cut in half goes as a whole, and n_chars, if
-    there is such a column, is counted anew.
+    Rows that share an id keep texts of their own.  A character cut in half goes
+    as a whole, and n_chars, if there is such a column, is counted anew.
     """
-    cut = remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept"))
-    trimmed = docs.join(cut, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    rows = _numbered(docs) if _ids_repeat(docs) else docs.withColumn("_row", F.col("doc_id").cast("long"))
+    cut = _cut_texts(rows).where("n_removed > 0").select("_row", F.col("kept").alias("_kept"))
+    trimmed = rows.join(cut, "_row", "left")
     text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("�"), F.lit(""))
+        F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     )
     out = trimmed.withColumn("text", text).where(F.col("_kept").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
