@@ -142,11 +142,16 @@ class Encoder:
         self.lossy: set[str] = set()
 
     def _whole(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
-        """Ids by the sentencepiece library, whether both libraries agree, and whether decoding restores the text."""
+        """Ids by the rebuilt tokenizer, whether the sentencepiece library agrees, and whether decoding restores the text.
+
+        Where the two differ, the model's own library is right and its ids are taken.
+        """
+        ids = [e.ids for e in self.fast.encode_batch_fast(texts, add_special_tokens=False)]
         right = self.plain.encode(texts, num_threads=1)
-        same = [e.ids == r for e, r in zip(self.fast.encode_batch_fast(texts, add_special_tokens=False), right)]
-        back = [a == b for a, b in zip(self.fast.decode_batch(right, skip_special_tokens=False), texts)]
-        return [np.array(r, np.int32) for r in right], same, back
+        same = [a == b for a, b in zip(ids, right)]
+        ids = [a if agreed else b for a, b, agreed in zip(ids, right, same)]
+        back = [a == b for a, b in zip(self.fast.decode_batch(ids, skip_special_tokens=False), texts)]
+        return [np.array(x, np.int32) for x in ids], same, back
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
         if not self.by_part:
