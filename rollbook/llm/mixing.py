@@ -123,8 +123,8 @@ def round_copies(units: DataFrame, seed: int = 7) -> DataFrame:
         decided.append(folded.select("source", F.explode("ups").alias("id")))
         open_rows = folded.select("source", "id", "size", "p")
         if blocks == 1:
-            # One document per source is left; the nearer side keeps the source closest to its target.
-            decided.append(open_rows.where("p >= 0.5").select("source", "id"))
+            # One document per source is left, drawn by its own probability like a pair's.
+            decided.append(open_rows.where(_uniform(F.lit(seed), F.lit(-1), "source", "id") < F.col("p")).select("source", "id"))
             break
         blocks, level = -(-blocks // BLOCK), level + 1
     if not decided:
