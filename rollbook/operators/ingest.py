@@ -29,7 +29,7 @@ from rollbook.operators.cleaning import BULK, UPLOAD, prepare_feed
 from rollbook.operators.ids import assign_ids, max_ids
 from rollbook.schema import FEED_ORDER, PERSON_FIELDS
 from rollbook.session import materialize
-from rollbook.store import Store
+from rollbook.store import Change, Store
 
 BATCH_KEY = ("course_id", "batch_type", "start_date", "end_date")
 FEED_BATCH_KEY = ("course", "batch_type", "start_date", "end_date")
@@ -85,10 +85,13 @@ class Ingest:
             F.col("line_no").alias("first_line_no"),
         )
 
+    @functools.cached_property
+    def course_change(self) -> Change:
+        return Change(added=self.new_courses.select("id", "name", F.lit(None).cast("string").alias("description")))
+
     @functools.cached_property
     def courses(self) -> DataFrame:
-        added = self.new_courses.select("id", "name", F.lit(None).cast("string").alias("description"))
-        return self.base.courses.unionByName(added)
+        return self.base.change(courses=self.course_change).courses
 
     @functools.cached_property
     def course_map(self) -> DataFrame:
@@ -126,31 +129,26 @@ class Ingest:
         return known.unionByName(new)
 
     @functools.cached_property
-    def people(self) -> DataFrame:
-        ids = self.email_map.select("email", "person_id")
-        fields = self._people_delta.drop("person_id").join(ids, "email")
-        upd = fields.select(
-            F.col("person_id").alias("id"), "email", *[F.col(f).alias(f"u_{f}") for f in PERSON_FIELDS]
+    def people_change(self) -> Change:
+        """New people, and stored ones with a value that differs afterwards."""
+        fields = [F.col(f).alias(f"u_{f}") for f in PERSON_FIELDS]
+        known = self._people_delta.filter("person_id IS NOT NULL").select(F.col("person_id").alias("id"), *fields)
+        old = self.base.near("people", known.select("id")).join(known, "id")
+        differs = [F.col(f"u_{f}").isNotNull() & ~F.col(f"u_{f}").eqNullSafe(F.col(f)) for f in PERSON_FIELDS]
+        changed = old.filter(functools.reduce(lambda a, b: a | b, differs)).select(
+            "id", "primary_email", *[F.coalesce(f"u_{f}", f).alias(f) for f in PERSON_FIELDS]
         )
-        old = self.base.people
-        joined = old.join(upd.drop("email"), "id", "left")
-        updated = joined.select(
-            "id",
-            *[
-                (F.coalesce(F.col(f"u_{f}"), F.col(f)) if f in PERSON_FIELDS else F.col(f)).alias(f)
-                for f in old.columns
-                if f != "id"
-            ],
-        )
-        added = upd.join(self.email_map.filter("is_new").select(F.col("person_id").alias("id")), "id", "left_semi")
-        added = added.select(
-            "id", F.col("email").alias("primary_email"), *[F.col(f"u_{f}").alias(f) for f in PERSON_FIELDS]
-        )
-        return updated.unionByName(added)
+        new = self.email_map.filter("is_new").select("email", F.col("person_id").alias("id"))
+        added = self._people_delta.join(new, "email").select("id", F.col("email").alias("primary_email"), *PERSON_FIELDS)
+        return Change(added=added, changed=materialize(changed, "changed-people"))
+
+    @functools.cached_property
+    def people(self) -> DataFrame:
+        return self.base.change(people=self.people_change).people
 
     # -- emails ----------------------------------------------------------
     @functools.cached_property
-    def people_emails(self) -> DataFrame:
+    def email_change(self) -> Change:
         claim_cols = [*FEED_ORDER]
         primary = self.valid.select(
             *claim_cols, F.lit(0).alias("pos"), F.col("email").alias("address"), F.col("email").alias("owner"),
@@ -171,8 +169,11 @@ class Ingest:
         )
         owned = new.join(self.email_map.select("email", "person_id"), "email")
         numbered = assign_ids(owned, [*FEED_ORDER, "pos"], self.max_ids["people_emails"])
-        added = numbered.select("id", "person_id", F.col("address").alias("email"), "is_primary")
-        return self.base.people_emails.unionByName(added)
+        return Change(added=numbered.select("id", "person_id", F.col("address").alias("email"), "is_primary"))
+
+    @functools.cached_property
+    def people_emails(self) -> DataFrame:
+        return self.base.change(people_emails=self.email_change).people_emails
 
     # -- batches ---------------------------------------------------------
     def _keyed(self, df: DataFrame) -> DataFrame:
@@ -198,12 +199,14 @@ class Ingest:
         ).select(*BATCH_KEY, "batch_id", F.lit(True).alias("is_new"))
         return known.unionByName(new)
 
+    @functools.cached_property
+    def batch_change(self) -> Change:
+        added = self.batch_map.filter("is_new")
+        return Change(added=added.select(F.col("batch_id").alias("id"), *BATCH_KEY, F.lit(None).cast("string").alias("notes")))
+
     @functools.cached_property
     def batches(self) -> DataFrame:
-        added = self.batch_map.filter("is_new").select(
-            F.col("batch_id").alias("id"), *BATCH_KEY, F.lit(None).cast("string").alias("notes")
-        )
-        return self.base.batches.unionByName(added)
+        return self.base.change(batches=self.batch_change).batches
 
     # -- enrollments and certifications ------------------------------------
     def _pairs(self, rows: DataFrame, aggs) -> DataFrame:
@@ -228,12 +231,10 @@ class Ingest:
 
     @functools.cached_property
     def enrollments(self) -> DataFrame:
-        return self.base.enrollments.unionByName(
-            self.new_enrollments.select(*self.base.enrollments.columns)
-        )
+        return self.base.change(enrollments=Change(added=self.new_enrollments)).enrollments
 
     @functools.cached_property
-    def certifications(self) -> DataFrame:
+    def certification_change(self) -> Change:
         offer = F.min_by(F.struct("cert", "issue_date"), _seq()).alias("offer")
         pairs = self._pairs(self.valid.filter(F.col("cert").isNotNull()), [offer])
         stored = self.base.certifications.select("person_id", "batch_id")
@@ -242,24 +243,39 @@ class Ingest:
             F.col("offer.cert").alias("certificate_id"), F.col("offer.issue_date").alias("issue_date"),
         )
         numbered = assign_ids(new, FEED_ORDER, self.max_ids["certifications"])
-        added = numbered.select(
+        return Change(added=numbered.select(
             "id", "person_id", "batch_id", "certificate_id",
             F.lit(None).cast("string").alias("certificate_url"), "issue_date",
-        )
-        return self.base.certifications.unionByName(added)
+        ))
+
+    @functools.cached_property
+    def certifications(self) -> DataFrame:
+        return self.base.change(certifications=self.certification_change).certifications
 
     # -- results -----------------------------------------------------------
     @functools.cached_property
     def store(self) -> Store:
-        return self.base.replace(
-            people=self.people,
-            people_emails=self.people_emails,
-            courses=self.courses,
-            batches=self.batches,
-            enrollments=self.enrollments,
-            certifications=self.certifications,
+        """The base store with every table's change; a save writes only the buckets they touch."""
+        return self.base.change(
+            people=self.people_change,
+            people_emails=self.email_change,
+            courses=self.course_change,
+            batches=self.batch_change,
+            enrollments=Change(added=self.new_enrollments),
+            certifications=self.certification_change,
         )
 
+    @functools.cached_property
+    def changed_rows(self) -> DataFrame:
+        """table_name, id and change ('new' or 'changed') of every stored row that the feed adds or changes."""
+        parts = [
+            df.select(F.lit(name).alias("table_name"), "id", F.lit(kind).alias("change"))
+            for name, change in self.store.changes.items()
+            for kind, df in (("new", change.added), ("changed", change.changed))
+            if df is not None
+        ]
+        return functools.reduce(DataFrame.unionByName, parts)
+
     @functools.cached_property
     def rejected(self) -> DataFrame:
         return self.rows.filter(~F.col("valid"))
