@@ -4,14 +4,13 @@ A change set is a DataFrame of target ``id``, ``edit_seq`` and posted values.
 Edits apply in edit_seq order and edits of unknown ids change nothing.  Where
 only the latest edit per row matters (profile fields, enrollment fields,
 certificates) the change set reduces to one ``max_by`` per id and a join.
-Where edits interact (addresses claimed by several people, batch keys that
-must stay unique) the rows that can interact are replayed together in
-request order, grouped by the address or batch key they compete for.
+Where edits interact (addresses claimed by several people, course names and
+batch keys that must stay unique) the rows that can interact are replayed
+together in request order, grouped by what they compete for.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,10 @@ from rollbook.functions.flags import form_checkbox
 from rollbook.functions.text import clean, strip_ws
 from rollbook.operators.ids import assign_ids, max_ids
 from rollbook.operators.sequence import number_inserts, replay_claims
-from rollbook.store import Store
+from rollbook.operators.unique_keys import edit_outcomes
+from rollbook.schema import STORE_SCHEMAS
+from rollbook.session import materialize
+from rollbook.store import Change, Store
 
 PROFILE_FIELDS = ("first_name", "last_name", "primary_phone", "city", "country", "social_media", "notes", "organization")
 
@@ -34,24 +36,22 @@ def latest_edit(edits: DataFrame, fields) -> DataFrame:
     return edits.groupBy("id").agg(F.max_by(F.struct(*fields), "edit_seq").alias("e"))
 
 
-def _overwrite(table: DataFrame, latest: DataFrame, values: dict) -> DataFrame:
-    """Replace columns with posted values where the row has an edit."""
-    joined = table.join(latest, "id", "left")
-    edited = F.col("e").isNotNull()
-    return joined.select(
-        *[
-            (F.when(edited, values[c]).otherwise(F.col(c)) if c in values else F.col(c)).alias(c)
-            for c in table.columns
-        ]
-    )
+def _overwrite(store: Store, name: str, latest: DataFrame, values: dict) -> Change:
+    """The rows of a table that have an edit, with the posted values."""
+    edited = store.near(name, latest.select("id")).join(latest, "id")
+    return Change(changed=edited.select(*[values.get(c, F.col(c)).alias(c) for c in STORE_SCHEMAS[name].fieldNames()]))
 
 
-def update_people(store: Store, edits: DataFrame) -> DataFrame:
+def profile_edits(store: Store, edits: DataFrame) -> Change:
     """Posted profile values overwrite, untrimmed; only organization turns '' into NULL."""
-    latest = latest_edit(known_edits(edits, store.people), PROFILE_FIELDS)
     values = {c: F.col(f"e.{c}") for c in PROFILE_FIELDS}
     values["organization"] = F.nullif(F.col("e.organization"), F.lit(""))
-    return _overwrite(store.people, latest, values)
+    return _overwrite(store, "people", latest_edit(edits, PROFILE_FIELDS), values)
+
+
+def update_people(store: Store, edits: DataFrame) -> DataFrame:
+    """people after all profile edits."""
+    return store.change(people=profile_edits(store, edits)).people
 
 
 def normalize_email_lists(edits: DataFrame, people: DataFrame) -> DataFrame:
@@ -110,15 +110,16 @@ def _address_events(requests: DataFrame, lists: DataFrame, holders: DataFrame, b
     return events.unionByName(start).unionByName(walls)
 
 
-def apply_address_changes(emails: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Drop deleted rows and add inserted ones."""
+def address_change(numbered: DataFrame) -> Change:
+    """Inserted and deleted address rows; an inserted row may take the id of a deleted one."""
+    numbered = materialize(numbered, "address-changes")
     deleted = numbered.filter(F.col("change") == "delete").select("id")
     added = numbered.filter(F.col("change") == "insert").select("id", "person_id", "email", "is_primary")
-    return emails.join(deleted, "id", "left_anti").unionByName(added)
+    return Change(added=added, gone=deleted)
 
 
-def replace_secondary_emails(store: Store, edits: DataFrame) -> DataFrame:
-    """people_emails after every edit replaced its person's secondary addresses."""
+def secondary_email_edits(store: Store, edits: DataFrame) -> Change:
+    """What changes when every edit replaces its person's secondary addresses."""
     edits = known_edits(edits, store.people)
     requests = edits.select(F.col("edit_seq").alias("seq"), F.col("id").alias("person_id"))
     lists = normalize_email_lists(edits, store.people).select(
@@ -137,7 +138,12 @@ def replace_secondary_emails(store: Store, edits: DataFrame) -> DataFrame:
     numbered = number_inserts(
         requests.select("seq", F.col("person_id").alias("clears")), claims, clearable, fixed
     )
-    return apply_address_changes(emails, numbered)
+    return address_change(numbered)
+
+
+def replace_secondary_emails(store: Store, edits: DataFrame) -> DataFrame:
+    """people_emails after all edits."""
+    return store.change(people_emails=secondary_email_edits(store, edits)).people_emails
 
 
 def secondaries_by_person(people: DataFrame, emails: DataFrame) -> DataFrame:
@@ -155,46 +161,46 @@ def secondaries_by_person(people: DataFrame, emails: DataFrame) -> DataFrame:
 
 
 def apply_person_edits(store: Store, edits: DataFrame) -> Store:
-    return store.replace(
-        people=update_people(store, edits), people_emails=replace_secondary_emails(store, edits)
-    )
+    return store.change(people=profile_edits(store, edits), people_emails=secondary_email_edits(store, edits))
 
 
 # -- enrollments and certificates -------------------------------------------------
 
 
-def update_enrollments(store: Store, edits: DataFrame) -> DataFrame:
+def enrollment_edits(store: Store, edits: DataFrame) -> Change:
     """attended is 1 only for exactly '1'; '' and NULL waiver and notes become NULL."""
-    latest = latest_edit(known_edits(edits, store.enrollments), ("attended", "fee_waiver", "notes"))
+    latest = latest_edit(edits, ("attended", "fee_waiver", "notes"))
     values = {
         "attended": form_checkbox("e.attended"),
         "fee_waiver": F.nullif(F.col("e.fee_waiver"), F.lit("")),
         "notes": F.nullif(F.col("e.notes"), F.lit("")),
     }
-    return _overwrite(store.enrollments, latest, values)
+    return _overwrite(store, "enrollments", latest, values)
 
 
-def set_certificates(store: Store, edits: DataFrame) -> DataFrame:
-    """Certifications after the certificate field of every enrollment edit.
+def update_enrollments(store: Store, edits: DataFrame) -> DataFrame:
+    """enrollments after all edits."""
+    return store.change(enrollments=enrollment_edits(store, edits)).enrollments
+
+
+def certificate_edits(store: Store, edits: DataFrame) -> Change:
+    """What the certificate field of every enrollment edit changes in certifications.
 
     A pair with a certification takes the last edit's stripped value, even
     NULL.  A pair without one gains a row at its first edit with a value, and
     later edits of it overwrite that row; new rows are numbered in order of
     that first edit, after the largest stored id.
     """
-    e = known_edits(edits, store.enrollments).select("id", "edit_seq", clean("certificate_id").alias("v"))
+    e = edits.select("id", "edit_seq", clean("certificate_id").alias("v"))
     per = e.groupBy("id").agg(
         F.max_by("v", "edit_seq").alias("last_v"),
         F.min(F.when(F.col("v").isNotNull(), F.col("edit_seq"))).alias("first_set"),
     )
-    pairs = per.join(store.enrollments.select("id", "person_id", "batch_id"), "id").select(
-        "person_id", "batch_id", "last_v", "first_set", F.lit(True).alias("edited")
-    )
+    edited = store.near("enrollments", per.select("id")).select("id", "person_id", "batch_id")
+    pairs = materialize(per.join(edited, "id").select("person_id", "batch_id", "last_v", "first_set"), "certificate-edits")
     certs = store.certifications
-    updated = certs.join(pairs, ["person_id", "batch_id"], "left").select(
-        "id", "person_id", "batch_id",
-        F.when(F.col("edited"), F.col("last_v")).otherwise(F.col("certificate_id")).alias("certificate_id"),
-        "certificate_url", "issue_date",
+    changed = certs.join(pairs, ["person_id", "batch_id"]).select(
+        "id", "person_id", "batch_id", F.col("last_v").alias("certificate_id"), "certificate_url", "issue_date"
     )
     new = pairs.filter(F.col("first_set").isNotNull()).join(
         certs.select("person_id", "batch_id"), ["person_id", "batch_id"], "left_anti"
@@ -205,13 +211,16 @@ def set_certificates(store: Store, edits: DataFrame) -> DataFrame:
         "id", "person_id", "batch_id", F.col("last_v").alias("certificate_id"),
         F.lit(None).cast("string").alias("certificate_url"), F.lit(None).cast("string").alias("issue_date"),
     )
-    return updated.unionByName(added)
+    return Change(added=added, changed=changed)
+
+
+def set_certificates(store: Store, edits: DataFrame) -> DataFrame:
+    """certifications after all edits."""
+    return store.change(certifications=certificate_edits(store, edits)).certifications
 
 
 def apply_enrollment_edits(store: Store, edits: DataFrame) -> Store:
-    return store.replace(
-        enrollments=update_enrollments(store, edits), certifications=set_certificates(store, edits)
-    )
+    return store.change(enrollments=enrollment_edits(store, edits), certifications=certificate_edits(store, edits))
 
 
 def enrollment_certificates(store: Store) -> DataFrame:
@@ -224,122 +233,53 @@ def enrollment_certificates(store: Store) -> DataFrame:
 
 # -- batches -------------------------------------------------------------------------
 
-BATCH_EDIT_SCHEMA = "edit_seq long, id long, accepted boolean, start_date string, end_date string, notes string"
-
-
-def _replay_batch_partition(batches):
-    """Replay edits per (course_id, batch_type), rows sorted by group, kind, edit_seq.
-
-    Rows of kind 'batch' (sorted first in a group) give an edited batch's
-    stored dates; rows of kind 'edit' are the edits in edit_seq order, with
-    ``static_clash`` set when a batch nobody edits already holds the edit's
-    full key.  State carries across Arrow batches because rows arrive sorted.
-    """
-    group, state = object(), {}
-    for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            key_of_group = (r.course_id, r.batch_type)
-            if key_of_group != group:
-                group, state = key_of_group, {}
-            if r.kind == "batch":
-                state[int(r.id)] = (r.start_date, r.end_date)
-                continue
-            key = (r.start_date, r.end_date)
-            full = all(v is not None and not (isinstance(v, float) and pd.isna(v)) for v in key)
-            clash = full and (bool(r.static_clash) or any(b != int(r.id) and k == key for b, k in state.items()))
-            if not clash:
-                state[int(r.id)] = key
-            out.append((int(r.edit_seq), int(r.id), not clash, r.start_date, r.end_date, r.notes))
-        yield pd.DataFrame(out, columns=["edit_seq", "id", "accepted", "start_date", "end_date", "notes"])
-
-
 def batch_edit_outcomes(store: Store, edits: DataFrame) -> DataFrame:
-    """Every known batch edit with whether it was accepted.
+    """Every known batch edit (edit_seq, id, start_date, end_date, notes) with whether it was accepted.
 
-    Only edited batches can change, so each (course_id, batch_type) group
-    replays just its edited batches and their edits, in partitions sorted by
-    group; a clash with a batch no one edits is found beforehand by a join.
+    An edit is refused if another batch then has its course, type and both dates.
     """
-    b = store.batches
-    e = known_edits(edits, b).select("id", "edit_seq", "start_date", "end_date", "notes")
-    edited_ids = e.select("id").distinct()
-    group = b.select("id", "course_id", "batch_type")
-    steady = b.join(edited_ids, "id", "left_anti").select(
-        "course_id", "batch_type", "start_date", "end_date", F.lit(True).alias("static_clash")
-    ).dropDuplicates(["course_id", "batch_type", "start_date", "end_date"])
-    edit_rows = (
-        e.join(group, "id")
-        .join(steady, ["course_id", "batch_type", "start_date", "end_date"], "left")
-        .select(
-            "course_id", "batch_type", F.lit("edit").alias("kind"), "id", "edit_seq", "start_date", "end_date",
-            "notes", F.coalesce("static_clash", F.lit(False)).alias("static_clash"),
-        )
-    )
-    batch_rows = b.join(edited_ids, "id", "left_semi").select(
-        "course_id", "batch_type", F.lit("batch").alias("kind"), "id", F.lit(None).cast("long").alias("edit_seq"),
-        "start_date", "end_date", F.lit(None).cast("string").alias("notes"), F.lit(False).alias("static_clash"),
-    )
-    rows = edit_rows.unionByName(batch_rows).withColumn(
-        "_kind_order", F.when(F.col("kind") == "batch", F.lit(0)).otherwise(F.lit(1))
-    )
-    return (
-        rows.repartition("course_id", "batch_type")
-        .sortWithinPartitions("course_id", "batch_type", "_kind_order", "edit_seq", "id")
-        .mapInPandas(_replay_batch_partition, BATCH_EDIT_SCHEMA)
-    )
+    key = F.when(
+        F.col("start_date").isNotNull() & F.col("end_date").isNotNull(),
+        F.to_json(F.struct("course_id", "batch_type", "start_date", "end_date")),
+    ).alias("key")
+    batches = store.batches
+    posted = known_edits(edits, batches).select("id", "edit_seq", "start_date", "end_date", "notes")
+    keyed = posted.join(batches.select("id", "course_id", "batch_type"), "id")
+    outcomes = edit_outcomes(batches.select("id", key), keyed.select("id", F.col("edit_seq").alias("seq"), key))
+    return posted.join(outcomes.withColumnRenamed("seq", "edit_seq"), "edit_seq")
+
+
+def accepted_batch_edits(store: Store, outcomes: DataFrame) -> Change:
+    """The batches that an accepted edit changes."""
+    latest = latest_edit(outcomes.filter("accepted"), ("start_date", "end_date", "notes"))
+    return _overwrite(store, "batches", latest, {c: F.col(f"e.{c}") for c in ("start_date", "end_date", "notes")})
 
 
 def update_batches(store: Store, edits: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """batches after all edits."""
     outcomes = outcomes if outcomes is not None else batch_edit_outcomes(store, edits)
-    latest = latest_edit(outcomes.filter("accepted"), ("start_date", "end_date", "notes"))
-    values = {c: F.col(f"e.{c}") for c in ("start_date", "end_date", "notes")}
-    return _overwrite(store.batches, latest, values)
+    return store.change(batches=accepted_batch_edits(store, outcomes)).batches
 
 
 # -- courses ---------------------------------------------------------------------------
 
-COURSE_EDIT_SCHEMA = "id long, name string, description string, rejected boolean"
-
-
-def _replay_courses(pdf: pd.DataFrame) -> pd.DataFrame:
-    names = {int(r.id): r.name for r in pdf[pdf["kind"] == "course"].itertuples(index=False)}
-    desc = {int(r.id): r.description for r in pdf[pdf["kind"] == "course"].itertuples(index=False)}
-    rejected = {}
-    for r in pdf[pdf["kind"] == "edit"].sort_values("edit_seq").itertuples(index=False):
-        cid = int(r.id)
-        clash = any(other != cid and name == r.name for other, name in names.items())
-        if clash:
-            rejected[cid] = True
-        else:
-            names[cid], desc[cid] = r.name, r.description
-            rejected.setdefault(cid, False)
-    return pd.DataFrame(
-        [(cid, names[cid], desc[cid], rejected.get(cid, False)) for cid in names],
-        columns=["id", "name", "description", "rejected"],
-    )
-
-
 def update_courses(store: Store, edits: DataFrame) -> DataFrame:
-    """Courses after renames, with ``rejected`` true where a course's edit clashed.
+    """Courses after renames, with ``rejected`` true where one of a course's edits was refused.
 
-    A rename is rejected when another course holds exactly the new name at
-    that moment.  Renames free and take names across the whole catalog, so
-    the catalog's edited rows and the rows holding a target name are replayed
-    together in edit order; the course catalog is a small dimension table.
+    A rename is refused when another course holds exactly the new name at that
+    moment, or when the new name is NULL.
     """
     courses = store.courses
-    e = known_edits(edits, courses).select("id", "edit_seq", "name", "description")
-    involved = courses.join(e.select("id"), "id", "left_semi").unionByName(
-        courses.join(e.select("name"), "name", "left_semi")
-    ).distinct()
-    rows = involved.select(
-        F.lit("course").alias("kind"), "id", F.lit(None).cast("long").alias("edit_seq"), "name", "description"
-    ).unionByName(e.select(F.lit("edit").alias("kind"), "id", "edit_seq", "name", "description"))
-    replayed = rows.groupBy(F.lit(0).alias("_catalog")).applyInPandas(
-        lambda pdf: _replay_courses(pdf), COURSE_EDIT_SCHEMA
+    posted = known_edits(edits, courses).select("id", "edit_seq", "name", "description")
+    named = posted.filter("name IS NOT NULL").select("id", F.col("edit_seq").alias("seq"), F.col("name").alias("key"))
+    outcomes = edit_outcomes(courses.select("id", F.col("name").alias("key")), named)
+    judged = posted.join(outcomes.withColumnRenamed("seq", "edit_seq"), "edit_seq", "left")
+    accepted = F.coalesce("accepted", F.lit(False))
+    latest = judged.groupBy("id").agg(
+        F.max_by(F.struct("name", "description"), F.when(accepted, F.col("edit_seq"))).alias("e"),
+        F.max(~accepted).alias("rejected"),
     )
-    untouched = courses.join(replayed.select("id"), "id", "left_anti").select(
-        "id", "name", "description", F.lit(False).alias("rejected")
+    value = lambda c: F.when(F.col("e").isNotNull(), F.col(f"e.{c}")).otherwise(F.col(c)).alias(c)
+    return courses.join(latest, "id", "left").select(
+        "id", value("name"), value("description"), F.coalesce("rejected", F.lit(False)).alias("rejected")
     )
-    return untouched.unionByName(replayed)
