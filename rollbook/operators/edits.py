@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.flags import form_checkbox
 from rollbook.functions.text import clean, strip_ws
 from rollbook.operators.ids import assign_ids, max_ids
-from rollbook.operators.sequence import number_inserts, replay_claims
+from rollbook.operators.sequence import EVENT, number_inserts, replay_claims
 from rollbook.operators.unique_keys import edit_outcomes
 from rollbook.schema import STORE_SCHEMAS
 from rollbook.session import materialize
@@ -74,42 +74,6 @@ def normalize_email_lists(edits: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def _address_events(requests: DataFrame, lists: DataFrame, holders: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Claim-machine events for every address some request lists.
-
-    requests: (seq, person_id) - the person each request releases and claims for;
-    lists: (seq, person_id, position, address) - what each request claims;
-    holders: (address, person_id) - releasable holders before the first request;
-    blocked: (address) - addresses no request can ever claim.
-    """
-    listed = lists.select("address").distinct()
-    held = holders.join(listed, "address", "left_semi")
-    contenders = lists.select("address", "person_id").union(held.select("address", "person_id")).distinct()
-    events = (
-        contenders.join(requests, "person_id")
-        .join(lists.select("seq", "address", "position"), ["seq", "address"], "left")
-        .select(
-            "address", "seq", F.lit(1).alias("order"), F.lit("event").alias("kind"),
-            F.lit(None).cast("long").alias("person_id"),
-            F.col("person_id").cast("long").alias("clears"),
-            F.when(F.col("position").isNotNull(), F.col("person_id")).cast("long").alias("claim_for"),
-            F.coalesce("position", F.lit(-1)).cast("int").alias("position"),
-            F.lit(0).alias("is_primary"),
-        )
-    )
-    start = held.select(
-        "address", F.lit(-1).cast("long").alias("seq"), F.lit(0).alias("order"), F.lit("held").alias("kind"),
-        F.col("person_id").cast("long"), F.lit(None).cast("long").alias("clears"),
-        F.lit(None).cast("long").alias("claim_for"), F.lit(-1).alias("position"), F.lit(0).alias("is_primary"),
-    )
-    walls = blocked.join(listed, "address", "left_semi").select(
-        "address", F.lit(-1).cast("long").alias("seq"), F.lit(0).alias("order"), F.lit("blocked").alias("kind"),
-        F.lit(None).cast("long").alias("person_id"), F.lit(None).cast("long").alias("clears"),
-        F.lit(None).cast("long").alias("claim_for"), F.lit(-1).alias("position"), F.lit(0).alias("is_primary"),
-    )
-    return events.unionByName(start).unionByName(walls)
-
-
 def address_change(numbered: DataFrame) -> Change:
     """Inserted and deleted address rows; an inserted row may take the id of a deleted one."""
     numbered = materialize(numbered, "address-changes")
@@ -126,13 +90,20 @@ def secondary_email_edits(store: Store, edits: DataFrame) -> Change:
         F.col("edit_seq").alias("seq"), "person_id", "position", F.col("email").alias("address")
     )
     emails = store.people_emails
-    editors = requests.select("person_id").distinct()
     secondaries = emails.filter(F.col("is_primary") == 0)
-    holders = secondaries.join(editors, "person_id", "left_semi").select(F.col("email").alias("address"), "person_id")
-    blocked = emails.join(holders.select(F.col("address").alias("email")), "email", "left_anti").select(
-        F.col("email").alias("address")
+    # A person's next edit frees what this one claims, and the first edit what they held before.
+    own = Window.partitionBy("person_id").orderBy("seq")
+    turns = requests.select("seq", F.lead("seq").over(own).alias("until"))
+    editors = requests.groupBy("person_id").agg(F.min("seq").alias("until"))
+    held = emails.join(lists.select(F.col("address").alias("email")), "email", "left_semi").join(editors, "person_id", "left")
+    claims = replay_claims(
+        lists.join(turns, "seq").withColumn("is_primary", F.lit(0)).select(*EVENT).unionByName(
+            held.select(
+                F.col("email").alias("address"), F.lit(-1).cast("long").alias("seq"), "person_id",
+                F.when(F.col("is_primary") == 0, F.col("until")).alias("until"), F.lit(-1).alias("position"), "is_primary",
+            )
+        )
     )
-    claims = replay_claims(_address_events(requests, lists, holders, blocked))
     clearable = secondaries.join(editors, "person_id", "left_semi").select("id", "person_id")
     fixed = emails.join(clearable.select("id"), "id", "left_anti").agg(F.max("id").alias("id"))
     numbered = number_inserts(

@@ -105,3 +105,24 @@ def test_inserted_ids_follow_the_current_maximum(spark, seed):
         i: v for i, v in alive.items() if v[1] is not None
     }
     assert {r["id"] for r in got if r["change"] == "delete"} == deleted
+
+
+def test_one_person_with_many_addresses_and_edits(spark):
+    """Made-up edits: one person edits a thousand times and lists addresses that others want too."""
+    import random
+
+    from rollbook.schema import STORE_SCHEMAS as S
+    from rollbook.store import Store
+
+    draw = random.Random(6)
+    blank = (None,) * 7
+    people = [(p, None, None, f"own{p}@t", *blank[1:]) for p in range(1, 5)]
+    emails = [(k, 1 if k < 1000 else 2 + k % 3, f"a{k}@t", 0) for k in range(1, 1201)] + [(1300 + p, p, f"own{p}@t", 1) for p in range(1, 5)]
+    edits = [(1 if k % 10 else 2 + k % 3, k, [f"a{draw.randrange(1, 1400)}@t" for _ in range(draw.randrange(4))]) for k in range(1000)]
+    tables = {t: spark.createDataFrame([], S[t]) for t in STORE_TABLES}
+    tables |= {"people": spark.createDataFrame(people, S["people"]), "people_emails": spark.createDataFrame(emails, S["people_emails"])}
+    columns = ", ".join(f"{c} string" for c in ops.PROFILE_FIELDS)
+    table = spark.createDataFrame([(p, s, *[None] * 8, e) for p, s, e in edits], f"id long, edit_seq long, {columns}, emails array<string>")
+    want = sequential.person_edits({t: records(tables[t]) for t in ("people", "people_emails")}, records(table))
+    cols = S["people_emails"].fieldNames()
+    assert as_rows(ops.replace_secondary_emails(Store(**tables), table), cols) == model_rows(want["people_emails"], cols)
