@@ -20,6 +20,7 @@ rows) is combined map-side instead of flooding one join partition.
 
 from __future__ import annotations
 
+import concurrent.futures
 import functools
 
 from pyspark.sql import DataFrame
@@ -65,6 +66,10 @@ class Ingest:
         """Cleaned valid rows, written once: every table's reduction reads them."""
         return materialize(self.rows.filter("valid").drop("valid"), "valid-feed")
 
+    def _together(self, *stages: str) -> None:
+        with concurrent.futures.ThreadPoolExecutor(max_workers=len(stages)) as pool:
+            list(pool.map(functools.partial(getattr, self), stages))
+
     @functools.cached_property
     def max_ids(self) -> dict:
         """Largest stored id per table, gathered in one job."""
@@ -256,6 +261,10 @@ class Ingest:
     @functools.cached_property
     def store(self) -> Store:
         """The base store with every table's change; a save writes only the buckets they touch."""
+        # Stages that don't wait for each other share the cluster.
+        self._together("max_ids", "_people_delta")
+        self._together("email_map", "batch_map")
+        self._together("people_change", "email_change", "new_enrollments", "certification_change")
         return self.base.change(
             people=self.people_change,
             people_emails=self.email_change,

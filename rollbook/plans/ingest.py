@@ -11,6 +11,7 @@ functions expose single stages for inspection.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.operators import ingest as ops
 from rollbook.operators.cleaning import BULK, UPLOAD
@@ -48,10 +49,16 @@ def apply_uploads(
     run = ops.ingest(store, pending, UPLOAD, default_batch_type)
     ledger = done.unionByName(pending.select("upload_id").distinct())
     # A snapshot counts as complete only with its ledger, or a re-run would apply its files twice.
-    notes = {LEDGER: ledger, "quarantine": run.rejected, "upload_report": run.upload_report}
+    notes = {LEDGER: ledger, "quarantine": run.rejected, "upload_report": run.upload_report, "changed_rows": run.changed_rows}
     return save_store(run.store, out_root or store_root, notes=notes)
 
 
+def latest_upload(feed: DataFrame) -> DataFrame:
+    """The rows of the uploaded file received last."""
+    last = feed.agg(F.max(F.struct("received_at", "upload_id")).alias("last")).select("last.upload_id")
+    return feed.join(F.broadcast(last), "upload_id", "left_semi")
+
+
 def rebuild(spark: SparkSession, feed: DataFrame, out_root: str) -> str:
     """Build a whole store out of a feed in bulk mode, in place of any store in ``out_root``.
 
@@ -79,6 +86,15 @@ def ingest_upload(spark: SparkSession, root: str) -> DataFrame:
     return ops.enrollments_with_keys(load_snapshot(spark, path))
 
 
+def apply_latest_upload(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored row that the newest uploaded file adds or changes.
+
+    Only the buckets of these rows are written; rejected lines are quarantined.
+    """
+    path = apply_uploads(spark, root, latest_upload(read_feed(spark, root)), work_path(spark, "latest-upload"))
+    return spark.read.parquet(load_snapshot(spark, path).files["changed_rows"])
+
+
 def ingest_rebuild(spark: SparkSession, root: str) -> DataFrame:
     path = rebuild(spark, read_feed(spark, root), work_path(spark, "rebuild"))
     return ops.enrollments_with_keys(load_snapshot(spark, path))
@@ -131,6 +147,8 @@ __all__ = [
     "rebuild_from_files",
     "ingest_upload",
     "ingest_rebuild",
+    "latest_upload",
+    "apply_latest_upload",
     "upsert_courses",
     "assign_ids",
     "upsert_batches",

@@ -85,4 +85,4 @@ def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
     store = load_store(spark, root)
     pairs = spark.read.parquet(f"{root}/merge_pairs.parquet")
     keys = pairs.select(F.col("keep_id").alias("id")).unionByName(pairs.select(F.col("drop_id").alias("id")))
-    return ops.lookup(store.people, keys)
+    return ops.lookup(store.near("people", keys), keys)

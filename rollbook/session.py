@@ -7,6 +7,8 @@ by all executors, so a lost executor never loses a written table.
 
 from __future__ import annotations
 
+import contextlib
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +35,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+_writes = {"lock": threading.Lock(), "open": 0, "before": "false"}
+
+
+@contextlib.contextmanager
+def shuffles_freed(spark: SparkSession):
+    """While any thread is inside, shuffle files go as soon as their job ends."""
+    with _writes["lock"]:
+        if not _writes["open"]:
+            _writes["before"] = spark.conf.get(FREE_SHUFFLES)
+            spark.conf.set(FREE_SHUFFLES, "true")
+        _writes["open"] += 1
+    try:
+        yield
+    finally:
+        with _writes["lock"]:
+            _writes["open"] -= 1
+            if not _writes["open"]:
+                spark.conf.set(FREE_SHUFFLES, _writes["before"])
+
+
 def materialize(df, label: str):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -44,10 +66,6 @@ def materialize(df, label: str):
     """
     spark = df.sparkSession
     path = work_path(spark, label)
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
+    with shuffles_freed(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.parquet(path)

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.schema import STORE_SCHEMAS, STORE_TABLES
-from rollbook.session import work_path
 
 SNAPSHOT_MARKER = "_SNAPSHOT_COMPLETE"
 COMMITS = "_commits"
@@ -107,9 +106,9 @@ class Store:
 
     def near(self, name: str, ids: DataFrame) -> DataFrame:
         """The part of a table that can hold the given ids, read from their buckets only."""
-        if name in self.changes or not isinstance(self.files.get(name), dict):
+        spark, layout = ids.sparkSession, self.files.get(name, {})
+        if name in self.changes or not layout.get("buckets"):
             return self.table(name)
-        spark, layout = ids.sparkSession, self.files[name]
         return _read(spark, name, _some(layout, _touched(spark, name, layout, ids)))
 
     def tables(self):
@@ -240,15 +239,7 @@ def _write(name: str, df: DataFrame, rows: int, path: str) -> dict[str, str]:
 
 def _write_change(spark: SparkSession, name: str, layout: dict, change: Change, path: str) -> dict:
     """Write the buckets that a change touches; returns the table's new layout."""
-    staged = {}
-    for part in ("added", "changed", "gone"):
-        df = getattr(change, part)
-        if df is not None:
-            where = work_path(spark, f"{name}-{part}")
-            (df.select("id") if part == "gone" else conform(name, df)).write.parquet(where)
-            staged[part] = spark.read.parquet(where)
-    change = Change(**staged)
-    ids = _union([df.select("id") for df in staged.values()])
+    ids = _union([df.select("id") for df in change if df is not None])
     touched = _touched(spark, name, layout, ids)
     if not touched:
         return layout
@@ -284,21 +275,24 @@ def save_store(
     fs, hpath = _hadoop(spark, f"{root}/{folder}")
     path = fs.makeQualified(hpath).toString()
     files = {} if copy else {k: v for k, v in store.files.items() if k in (*STORE_TABLES, LEDGER)}
+    layouts = dict(files)
 
     def write(name: str) -> dict:
         target = f"{path}/{name}.parquet"
-        if name in files:
-            return _write_change(spark, name, dict(files[name]), store.changes[name], target)
+        if name in layouts:
+            return _write_change(spark, name, dict(layouts[name]), store.changes[name], target)
         return {"rows": bucket_rows, "buckets": _write(name, store.table(name), bucket_rows, target)}
 
-    # The tables are independent jobs; submitting them together lets small
-    # tables share the cluster instead of waiting for each other.
+    # Tables and notes are independent jobs; submitting them together lets small
+    # ones share the cluster instead of waiting for each other.
     due = [name for name in STORE_TABLES if name not in files or name in store.changes]
-    with concurrent.futures.ThreadPoolExecutor(max_workers=len(STORE_TABLES)) as pool:
-        written = dict(zip(due, pool.map(write, due)))
-    for name, df in (notes or {}).items():
-        df.write.parquet(f"{path}/{name}.parquet")
-    files |= written | {name: f"{path}/{name}.parquet" for name in notes or {}}
+    notes = notes or {}
+    with concurrent.futures.ThreadPoolExecutor(max_workers=len(due) + len(notes) + 1) as pool:
+        noted = [pool.submit(lambda n, df: df.write.parquet(f"{path}/{n}.parquet"), name, df) for name, df in notes.items()]
+        files |= dict(zip(due, pool.map(write, due)))
+        for done in noted:
+            done.result()
+    files |= {name: f"{path}/{name}.parquet" for name in notes}
     if copy and LEDGER in store.files:
         files.setdefault(LEDGER, store.files[LEDGER])
     _create(spark, f"{path}/{SNAPSHOT_MARKER}", json.dumps(files))
