@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.words import set_apart
+
 #: Texts and sentences without any of these words are not looked at further; each pattern of SENTENCES holds one.
 HINT = (
     r"(?i)licen[cs]e|copyright|permission is|redistribut|warrant|public domain|spdx"
@@ -100,7 +102,11 @@ def _keyed(names: tuple[str, ...]) -> str:
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add sentence_ids (in order), licences (distinct, by rule) and left_over, the sentences no rule took."""
+    """Add sentence_ids (in order), licences (distinct, by rule) and left_over, the sentences no rule took.
+
+    A column that already has one of these names stays, with ``given_`` before it.
+    """
+    docs = set_apart(docs, ("sentence_ids", "licences", "left_over"))
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(_keyed(ids)).alias("key")) for name, ids in LICENCE_RULES])
     found = docs.withColumn(
         "sentence_ids", F.flatten(F.transform(licence_sentences(F.coalesce(F.col(text), F.lit(""))), _identifiers))

@@ -12,7 +12,7 @@ its paths have labels and its share of bad ones, smoothed by the share over all
 URLs, reaches ``PURITY``.
 
 URLs are grouped by host and path before anything else, and every level is a
-plain aggregate, so a host with a third of all URLs is no burden.  NULL URLs and
+plain aggregate.  NULL URLs and
 those without ``://`` have an empty host and path and are judged like others.
 """
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.words import set_apart
 from rollbook.session import materialize
 
 SUPPORT, PURITY, PRIOR, COVERED = 20, 0.8, 2.0, 0.5
@@ -115,8 +116,11 @@ def judge(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFram
     """Add host, path, rule, template and verdict (allow or block) to every row.
 
     ``rules`` maps rules to verdicts.  They decide the URLs they fit and are the
-    labels from which the templates of the others are judged.
+    labels from which the templates of the others are judged.  Repeated rows are
+    judged alike.  A column that already has the name of a result stays, with
+    ``given_`` before it.
     """
+    pages = set_apart(pages, ("host", "path", "rule", "template", "verdict"))
     host, path = host_and_path(F.col(url))
     split_up = pages.withColumns({"host": host, "path": path})
     ruled = split_up.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
@@ -126,6 +130,6 @@ def judge(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFram
     judged = ruled.withColumn("_says", says)
     found = templates(judged.select("host", "path", (F.col("_says") == "block").cast("int").alias("bad")))
     return judged.join(found, ["host", "path"]).select(
-        *[judged[c] for c in pages.columns if c not in ("host", "path")], "host", "path", "rule", "template",
+        *pages.columns, "host", "path", "rule", "template",
         F.coalesce("_says", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"),
     )

@@ -86,7 +86,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, reach: float = 0.5
     ``vectors`` has id and vector.  Returns query_id, rank (from 1), id and
     score, the cosine; equal scores go by the smaller id.
     """
-    usable = vectors.select("id", "vector", is_query.alias("asks")).where(_usable(F.col("vector")) & F.col("id").isNotNull())
+    vectors = vectors.select("id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("asks"))
+    usable = vectors.where(_usable(F.col("vector")) & F.col("id").isNotNull())
     length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     usable = usable.where(F.size("vector") == (length["n"] if length else 0))
     by_id = Window.partitionBy("vector").orderBy("id")
@@ -111,7 +112,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, reach: float = 0.5
                 yield pd.DataFrame({"entry": batch["entry"], "vector": batch["vector"], "a": a, "b": b})
 
     placed = materialize(
-        entries.select("entry", "vector").mapInPandas(place, "entry long, vector array<float>, a int, b int"), "placed"
+        entries.select("entry", "vector").mapInPandas(place, "entry long, vector array<double>, a int, b int"), "placed"
     )
     sizes = np.zeros((n_codes, n_codes), np.int64)
     for row in placed.groupBy("a", "b").count().collect():  # at most one row a cell
@@ -132,7 +133,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, reach: float = 0.5
 
     visits = materialize(
         asked.dropDuplicates(["entry"]).select("entry", "vector").mapInPandas(
-            visit, "query long, vector array<float>, a int, cells array<int>"
+            visit, "query long, vector array<double>, a int, cells array<int>"
         ),
         "visits",
     )
@@ -153,19 +154,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, reach: float = 0.5
         visited = np.zeros((len(q), n_codes), bool)
         for row, cells in enumerate(queries["cells"]):
             visited[row, cells] = True
-        code, take = entries["b"].to_numpy(), min(len(e), k + 5)
+        code, take = entries["b"].to_numpy(), min(len(e), k + 1)
         found = []
         for at in range(0, len(q), 256):
             close = np.where(visited[at: at + 256, code], q[at: at + 256] @ e.T, -np.inf)
-            best = np.argpartition(-close, take - 1, axis=1)[:, :take]
-            row, col = np.repeat(np.arange(len(close)), take), best.ravel()
-            seen = close[row, col] > -np.inf
-            found.append((row[seen] + at, col[seen]))
+            # All that may tie with the last place, as this product is rounded otherwise than the exact measure.
+            last = np.partition(close, -take, axis=1)[:, -take, None]
+            row, col = np.nonzero((close >= last - 1e-9) & (close > -np.inf))
+            found.append((row + at, col))
         row, col = (np.concatenate(x) for x in zip(*found))
         # The exact measure on the vectors as given, added up alike for every pair.
         a, b = _stack(queries["vector"])[row], _stack(entries["vector"])[col]
         score = (a * b).sum(1) / np.sqrt((a * a).sum(1) * (b * b).sum(1))
-        return pd.DataFrame({"query": queries["query"].to_numpy()[row], "entry": entries["entry"].to_numpy()[col], "score": score})
+        scored = pd.DataFrame({"query": queries["query"].to_numpy()[row], "entry": entries["entry"].to_numpy()[col], "score": score})
+        return scored.sort_values(["query", "score", "entry"], ascending=[True, False, True]).groupby("query").head(k + 1)
 
     scored = left.groupBy("a", "eb", "qb").cogroup(right.groupBy("a", "eb", "qb")).applyInPandas(
         compare, "query long, entry long, score double"

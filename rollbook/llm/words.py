@@ -7,7 +7,7 @@ characters, no-break spaces included, belong to words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,3 +22,8 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """The number of words as a long, 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def set_apart(table: DataFrame, results: tuple[str, ...]) -> DataFrame:
+    """The table with ``given_`` before the name of each column that is called like a result."""
+    return table.withColumnsRenamed({c: f"given_{c}" for c in table.columns if c in results})

@@ -129,3 +129,13 @@ def test_nearest_vectors_find_nine_tenths(spark):
     assert len(got) == 60 and hits >= 0.9 * 300
     assert [k for k, _ in got[10]][:2] == [11, 12]
     assert vectors.nearest(table.limit(0), table["id"] >= 0).count() == 0
+
+
+def test_ties_of_scaled_copies_go_to_the_smallest_ids(spark):
+    x = np.random.default_rng(7).normal(size=(200, 8))
+    x[20:50] = x[20] * 2.0 ** np.arange(30)[:, None]  # exact ties: powers of two change no digit
+    x[60] = x[61] * (1 + 1e-12)  # told apart by double precision alone
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x[::-1])], "id long, vector array<double>")
+    found = vectors.nearest(table, table["id"].isin(150, 160, 179)).orderBy("query_id", "rank").collect()
+    assert [r["id"] for r in found if r["query_id"] == 160] == [150, 151, 152, 153, 154]
+    assert [r["id"] for r in found if r["query_id"] == 150] == [151, 152, 153, 154, 155]

@@ -176,3 +176,14 @@ def test_licences_are_told_from_their_real_notices(spark):
     assert [got[k]["licences"] for k in range(len(rows))] == list(notices.values())
     alone = licences.scan(docs(spark, [(1, "Made by Example. All rights reserved.", 0)])).first()
     assert alone["sentence_ids"] == ["all-rights"] and alone["licences"] == []
+
+
+def test_columns_named_like_results_survive(spark):
+    rows = spark.createDataFrame([(1, "http://a.org/x/1", "t", "r", "v", "h")], "page_id long, url string, template string, rule string, verdict string, host string")
+    got = url_templates.judge(rows, {"org/x/": "block"}).first().asDict()
+    assert [got[f"given_{c}"] for c in ("template", "rule", "verdict", "host")] == ["t", "r", "v", "h"]
+    assert (got["host"], got["path"], got["rule"], got["verdict"]) == ("a.org", "/x/1", "org/x/", "block")
+    texts = spark.createDataFrame([("Released under the MIT License.", "own", 3)], "text string, licences string, left_over int")
+    got = licences.scan(texts).first().asDict()
+    assert (got["licences"], got["given_licences"], got["given_left_over"]) == (["MIT"], "own", 3)
+    assert url_templates.judge(rows.limit(0), {"org/x/": "block"}).count() == 0 == licences.scan(texts.limit(0)).count()
