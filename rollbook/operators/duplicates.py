@@ -27,7 +27,7 @@ def _digits(c: Column) -> Column:
 def block_keys(people: DataFrame) -> DataFrame:
     """(id, key_name, key) rows for every blocking key a person has."""
     email = F.lower(clean("primary_email"))
-    local = F.regexp_replace(F.substring_index(email, "@", 1), "[^0-9a-z]", "")
+    local = F.regexp_replace(F.substring_index(email, "@", 1), r"[^\p{L}\p{M}\p{N}]", "")
     name = F.lower(F.concat_ws(" ", clean("first_name"), clean("last_name")))
     has_name = clean("first_name").isNotNull() & clean("last_name").isNotNull()
     keys = F.array(

@@ -162,3 +162,32 @@ def test_ingesting_in_two_parts_equals_one_ingest(spark):
         a = sorted(map(repr, (tuple(r) for r in once.table(t).select(*cols).collect())))
         b = sorted(map(repr, (tuple(r) for r in twice.table(t).select(*cols).collect())))
         assert a == b, t
+
+
+def test_roster_lists_enrollees_by_name_with_their_certificate(spark):
+    # Made-up people and classes.
+    blank = (None,) * 6
+    people = [(1, "Zoe", "A", "z@x", *blank), (2, "Ann", "B", "a@x", *blank), (3, None, "C", None, *blank)]
+    enrollments = [(10, 1, 7, 1, "Discount", "Org", None, None, None), (11, 2, 7, 0, None, "", None, None, None),
+                   (12, 3, 7, 1, "", None, None, None, None), (13, 1, 8, 0, None, None, None, None, None), (14, 99, 7, 1, *(None,) * 5)]
+    certificates = [(20, 2, 7, "C-2", None, None), (21, 1, 8, None, None, None), (22, 2, 8, "other batch", None, None)]
+    store = _store(spark, people=people, enrollments=enrollments, certifications=certificates)
+    rows = [tuple(r) for r in reports.batch_roster(store).collect()]
+    seven = [r for r in rows if r[1] == 7]
+    assert seven == [
+        (12, 7, 1, "", None, None, "C", None, 3, None),
+        (11, 7, 0, None, "", "Ann", "B", "a@x", 2, "C-2"),
+        (10, 7, 1, "Discount", "Org", "Zoe", "A", "z@x", 1, None),
+    ]
+    assert [r for r in rows if r[1] == 8] == [(13, 8, 0, None, None, "Zoe", "A", "z@x", 1, None)] and len(rows) == 4
+    only = reports.batch_roster(store, spark.createDataFrame([(8,)], "batch_id long")).collect()
+    assert [r["id"] for r in only] == [13]
+
+
+def test_duplicate_keys_keep_letters_of_any_script(spark):
+    from rollbook.operators.duplicates import block_keys
+
+    blank = (None,) * 6
+    people = [(1, "A", "B", "мария.7@x", *blank), (2, "C", "D", "иван7@y", *blank), (3, "E", "F", "Иван-7@z", *blank)]
+    keys = block_keys(spark.createDataFrame(people, STORE_SCHEMAS["people"])).filter("key_name = 'email_local'")
+    assert {r["id"]: r["key"] for r in keys.collect()} == {1: "мария7", 2: "иван7", 3: "иван7"}

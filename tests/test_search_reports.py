@@ -23,7 +23,6 @@ CASES = [
     (search.lookup_by_key, search_sql.PEOPLE_NAMED_BY_MERGE_REQUESTS_SQL),
     (search.person_activity, search_sql.ACTIVITY_ROWS_SQL),
     (reports.batch_details, reports_sql.BATCHES_WITH_COURSE_SQL),
-    (reports.batch_roster, reports_sql.BATCH_ROSTER_SQL),
     (reports.report_labels, reports_sql.REPORT_LABELS_SQL),
     (reports.course_list, reports_sql.COURSE_LIST_SQL),
     (reports.person_emails, reports_sql.EMAILS_PRIMARY_FIRST_SQL),
