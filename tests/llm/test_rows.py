@@ -187,3 +187,46 @@ def test_columns_named_like_results_survive(spark):
     got = licences.scan(texts).first().asDict()
     assert (got["licences"], got["given_licences"], got["given_left_over"]) == (["MIT"], "own", 3)
     assert url_templates.judge(rows.limit(0), {"org/x/": "block"}).count() == 0 == licences.scan(texts.limit(0)).count()
+
+
+GNU_NOTICE = (
+    "This {thing} is free software{mark} you can redistribute it and/or\n# modify it under the terms of the GNU {kind} Public\n# License as published by"
+    " the Free Software Foundation; either\n# version {version} of the License, or (at your option) any later version.\n#\n# This {thing} is distributed"
+    " in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY."
+)
+
+
+def test_versions_and_families_are_told_apart(spark):
+    notices = {
+        GNU_NOTICE.format(thing="program", mark=":", kind="General", version="3"): ["GPL-3.0"],
+        GNU_NOTICE.format(thing="program", mark=";", kind="General", version="2"): ["GPL-2.0"],
+        GNU_NOTICE.format(thing="library", mark=";", kind="Lesser General", version="2.1"): ["LGPL-2.1"],
+        GNU_NOTICE.format(thing="library", mark=";", kind="Lesser General", version="3"): ["LGPL-3.0"],
+        GNU_NOTICE.format(thing="program", mark=":", kind="Affero General", version="3"): ["AGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence.": ["CC-BY-NC-SA-3.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "/* SPDX-License-Identifier: LGPL-2.1-only */": ["LGPL-2.1"],
+        "# SPDX-License-Identifier: CC0-1.0": ["CC0-1.0"],
+        "# SPDX-License-Identifier: MIT-0": [],
+        "2. Altered source versions must be plainly marked as such, and must not be misrepresented.": ["Zlib"],
+    }
+    rows = [(k, text, 0) for k, text in enumerate(notices)]
+    got = {r["doc_id"]: r["licences"] for r in licences.scan(docs(spark, rows)).collect()}
+    assert {text: got[k] for k, text in enumerate(notices)} == notices
+
+
+def test_a_match_leaves_a_gap(spark):
+    # Taking the MIT tag away must not turn the sentences around it into one notice.
+    use, source, binary = ("Redistribution and use in source and binary forms, with or without modification, are permitted.",
+                           "Redistributions of source code must retain the above copyright notice.",
+                           "Redistributions in binary form must reproduce the above copyright notice.")
+    text = f"{use} {source} Released under the MIT License. {binary}"
+    assert licences.scan(docs(spark, [(1, text, 0)])).first()["licences"] == ["MIT"]
