@@ -109,8 +109,6 @@ def templates(labelled: DataFrame) -> DataFrame:
     )
     smoothed = (F.col("b") + F.lit(PRIOR * usual)) / (F.col("k") + F.lit(PRIOR))
     rejected = stats.select("host", "template", ((F.col("covered") > F.lit(COVERED) * F.col("n")) & (smoothed >= PURITY)).alias("rejected"))
-    # Written, so that the join can split a template that a large part of all paths share.
-    rejected = materialize(rejected, "rejected")
     return leaves.join(rejected, ["host", "template"]).select("host", "path", "template", "rejected")
 
 
