@@ -32,9 +32,12 @@ def test_merge_rounds_match_model(spark, root):
     store = load_store(spark, root)
     pairs = spark.read.parquet(f"{root}/merge_pairs.parquet")
     want = sequential.merge_until_stable({t: records(store.table(t)) for t in TABLES}, records(pairs))
-    _, outcomes = ops.merge_until_stable(store, pairs)
+    merged, outcomes = ops.merge_until_stable(store, pairs)
     got = sorted((r["request_id"], r["status"], r["merge_round"]) for r in outcomes.collect())
     assert got == sorted(want["outcomes"])
+    for t in TABLES:
+        cols = STORE_SCHEMAS[t].fieldNames()
+        assert as_rows(merged.table(t), cols) == model_rows(want[t], cols), t
 
 
 def test_validation_and_preview_match_sql(spark, root):
