@@ -2,8 +2,10 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 from rollbook.llm import language_model, repeats, seating, simhash, vectors
 from rollbook.llm.components import components
@@ -66,11 +68,19 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{k: 0 for k in range(61)}, 100: 100, 101: 100}
 
 
-def test_context_model_is_a_distribution():
-    counts = np.array([[50, 3, 0, 1], [0, 0, 0, 0], [2, 2, 40, 0]])
-    chance = seating.context_model(counts, 1, 5, 5)
-    assert np.allclose(chance.sum(axis=1), 1) and (chance > 0).all()
-    assert chance[0].argmax() == 0 and chance[2].argmax() == 2
+def test_chances_in_a_context_add_up_to_one(spark):
+    # Contexts and words 0 to 3 are frequent, negative ones are not; -9 was never seen.
+    counts = {0: [50, 3, 0, 1, 2], 1: [0, 0, 0, 0, 0], 2: [2, 2, 40, 0, 1], 3: [0, 0, 0, 1, 0], -5: [0, 4, 0, 0, 1]}
+    rows = [(u, w, n, 4 if w < 0 else -1, 3 if w < 0 else 0) for u, ns in counts.items() for w, n in zip((0, 1, 2, 3, -5), ns)]
+    rows += [(u, -9, 0, 0, 0) for u in counts]
+    pairs = spark.createDataFrame(rows, "context long, word long, n long, n_word long, contexts long")
+    kinds = pd.DataFrame({"contexts": [3], "count": [1]})
+    states = language_model._sampled(pairs, kinds, 5, 5, 0.4)
+    scored = language_model._scored(pairs, states, np.array([56, 0, 45, 1, 0]), 0.4).toPandas().set_index("pair")["score"]
+    for u, ns in counts.items():
+        pair = language_model._pair(np.full(6, u), np.array([0, 1, 2, 3, -5, -9]))
+        chance = 10.0 ** scored.loc[pair].to_numpy()
+        assert abs(chance.sum() - 1) < 1e-5 and (not any(ns) or chance.argmax() == np.argmax(ns))
 
 
 def test_tables_settle_where_theory_expects_them():
@@ -87,8 +97,12 @@ def test_tables_settle_where_theory_expects_them():
 
 def test_a_frequent_dish_gets_its_tables_within_one_run():
     # About 21 tables are expected of a million customers at the least discount.
-    found = [seating.mean_tables(np.array([1_000_000]), np.array([1]), 1, seed, 20, 10)[0] for seed in range(20)]
-    assert 15 < np.mean(found) < 27
+    seats = seating.Seating(np.full(20, 1_000_000), np.arange(20), np.ones(20), 0.05, 1.0, np.random.default_rng(7))
+    found = []
+    for _ in range(30):
+        seats.sweep(np.ones(20))
+        found.append(seats.tables.mean())
+    assert 15 < np.mean(found[20:]) < 27
 
 
 def test_scores_beat_word_frequencies_on_held_out_texts(spark):
@@ -110,6 +124,46 @@ def test_scores_beat_word_frequencies_on_held_out_texts(spark):
     assert (odd["n_tokens"], odd["in_training"]) == (3, True) and math.isfinite(odd["score"])
 
 
+def test_scores_beat_a_two_word_model_on_held_out_texts(spark):
+    """A vocabulary with many rare words, whether or not their contexts fit the lookup; base columns by brute force."""
+    draw = random.Random(8)
+    texts = []
+    for _ in range(400):
+        words = [int(draw.paretovariate(0.7))]
+        for _ in range(50):
+            words.append((words[-1] * 7 + draw.randrange(3)) % 3000 if draw.random() < 0.6 else int(draw.paretovariate(0.7)) % 3000)
+        texts.append(" ".join(f"W{w}" for w in words))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    split = [[*t.lower().split(), ""] for t in texts]
+    one, two, after = Counter(), Counter(), Counter()
+    for k, words in enumerate(split):
+        if k % 5:
+            one.update(words)
+            two.update(zip(["", *words], words))
+    for (u, _), n in two.items():
+        after[u] += n
+    total, types = sum(one.values()), len(one)
+    single = lambda w: (one[w] + 0.1) / (total + 0.1 * (types + 1))
+    plain = lambda u, w: (two[u, w] + 5 * single(w)) / (after[u] + 5)
+    want = sum(math.log10(plain(u, w)) for k, words in enumerate(split) if k % 5 == 0 for u, w in zip(["", *words], words))
+    for bounds in ({}, {"lookup": 40, "in_place": 30}):
+        found = language_model.score(table, "doc_id % 5 <> 0", **bounds).collect()
+        assert len(found) == len(texts)
+        for r in found:
+            words = split[r["doc_id"]]
+            assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(one[w] > 0 for w in words), total)
+            assert abs(r["base_score"] - sum(math.log10(single(w)) for w in words)) < 1e-6
+        got = sum(r["score"] for r in found if r["doc_id"] % 5 == 0)
+        print(bounds, got, want)
+        assert got > want
+
+
+def test_scores_of_an_empty_table(spark):
+    assert language_model.score(spark.createDataFrame([], "doc_id long, text string"), "true").count() == 0
+    only = language_model.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), "false").first()
+    assert (only["n_known"], only["train_tokens"]) == (0, 0) and math.isfinite(only["score"])
+
+
 def test_nearest_vectors_find_nine_tenths(spark):
     x = np.random.default_rng(5).normal(size=(600, 16)).astype(np.float32)
     x[11] = x[12] = x[10]
