@@ -75,7 +75,7 @@ def test_chances_in_a_context_add_up_to_one(spark):
     rows += [(u, -9, 0, 0, 0) for u in counts]
     pairs = spark.createDataFrame(rows, "context long, word long, n long, n_word long, contexts long")
     kinds = pd.DataFrame({"contexts": [3], "count": [1]})
-    states = language_model._sampled(pairs, kinds, 5, 5, 0.4)
+    states = language_model._sampled(pairs, pairs.where("n > 1 AND context >= 0"), kinds, 5, 5, 0.4)
     scored = language_model._scored(pairs, states, np.array([56, 0, 45, 1, 0]), 0.4).toPandas().set_index("pair")["score"]
     for u, ns in counts.items():
         pair = language_model._pair(np.full(6, u), np.array([0, 1, 2, 3, -5, -9]))
