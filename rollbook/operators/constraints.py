@@ -43,13 +43,20 @@ def _repeated_keys(df: DataFrame, cols) -> DataFrame:
     return keyed.groupBy(*cols).count().agg(F.count_if(F.col("count") > 1).alias("n"))
 
 
+def _null_counts(table: str, df: DataFrame, cols) -> DataFrame:
+    """NULLs in each column, all counted in one pass."""
+    counts = df.agg(*(F.count_if(F.col(c).isNull()).alias(f"not_null({c})") for c in cols))
+    found = counts.unpivot([], [F.col(f"`{c}`") for c in counts.columns], "rule", "n")
+    return found.select(F.lit(table).alias("table_name"), "rule", F.col("n").cast("bigint").alias("violations"))
+
+
 def check_constraints(store: Store) -> DataFrame:
+    """Violations of every rule, one row for each, those without any included."""
     parts = []
     for t in ORDER:
         parts.append(_row(t, "primary_key(id)", _repeated_keys(store.table(t), ["id"])))
-    for t in ORDER:
-        for c in NOT_NULL.get(t, ()):
-            parts.append(_row(t, f"not_null({c})", store.table(t).agg(F.count_if(F.col(c).isNull()).alias("n"))))
+    for t, cols in NOT_NULL.items():
+        parts.append(_null_counts(t, store.table(t), cols))
     for t in ORDER:
         cols = UNIQUE[t]
         parts.append(_row(t, f"unique({','.join(cols)})", _repeated_keys(store.table(t), list(cols))))
