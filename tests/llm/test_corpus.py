@@ -154,7 +154,6 @@ def test_scores_beat_a_two_word_model_on_held_out_texts(spark):
             assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(one[w] > 0 for w in words), total)
             assert abs(r["base_score"] - sum(math.log10(single(w)) for w in words)) < 1e-6
         got = sum(r["score"] for r in found if r["doc_id"] % 5 == 0)
-        print(bounds, got, want)
         assert got > want
 
 
