@@ -3,8 +3,8 @@
 import pytest
 
 from rollbook.operators import merge as ops
-from rollbook.schema import STORE_SCHEMAS
-from rollbook.store import load_store
+from rollbook.schema import STORE_SCHEMAS, STORE_TABLES
+from rollbook.store import Store, load_store
 from tests import sequential
 from tests.conftest import data_dir
 from tests.test_ingest import as_rows, model_rows, records
@@ -49,6 +49,27 @@ def test_validation_and_preview_match_sql(spark, root):
     assert_same(jobs.merge_preview(spark, root), root, merge_sql.MERGE_PREVIEW_SQL)
 
 
+def _far_store(spark):
+    """Made-up people whose address rows have ids beyond 32 bits."""
+    far = 5_000_000_000
+    person = lambda i: (i, None, None, f"p{i}@x", None, None, None, None, None, None)
+    rows = {
+        "people": [person(i) for i in range(1, 5)],
+        "people_emails": [(far + i, i, f"p{i}@x", 1) for i in range(1, 5)] + [(far + 9, 2, "alt@x", 0), (far + 8, 2, "old@x", 0)],
+    }
+    return Store(**{t: spark.createDataFrame(rows.get(t, []), STORE_SCHEMAS[t]) for t in STORE_TABLES})
+
+
+def _far_emails(rows):
+    return sorted((r["id"] - 5_000_000_000, r["person_id"], r["email"], r["is_primary"]) for r in rows.collect())
+
+
+def test_addresses_with_ids_beyond_32_bits_move(spark):
+    accepted = spark.createDataFrame([(1, 1, 2)], "request_id long, keep_id long, drop_id long")
+    got = _far_emails(ops.absorb_emails(_far_store(spark), accepted))
+    assert got == [(1, 1, "p1@x", 1), (3, 3, "p3@x", 1), (4, 4, "p4@x", 1), (5, 1, "p2@x", 0), (6, 1, "old@x", 0), (7, 1, "alt@x", 0)]
+
+
 def test_survivors_follow_merged_chains(spark, root):
     store = load_store(spark, root)
     pairs = spark.read.parquet(f"{root}/merge_pairs.parquet")
