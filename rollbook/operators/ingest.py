@@ -118,19 +118,19 @@ class Ingest:
         )
         return materialize(per_email.join(stored, "email", "left"), "people-delta")
 
+    @functools.cached_property
+    def _new_people(self) -> DataFrame:
+        """The rows of _people_delta without a stored person, with the ids they get."""
+        new = self._people_delta.filter(F.col("person_id").isNull()).select("email", *PERSON_FIELDS, *_flat_first())
+        return assign_ids(new, FEED_ORDER, self.max_ids["people"], id_col="person_id")
+
     @functools.cached_property
     def email_map(self) -> DataFrame:
         """email -> person_id for every email of a valid row, with its first upload."""
-        delta = self._people_delta
-        known = delta.filter(F.col("person_id").isNotNull()).select(
+        known = self._people_delta.filter(F.col("person_id").isNotNull()).select(
             "email", "person_id", F.col("first.upload_id").alias("first_upload_id"), F.lit(False).alias("is_new")
         )
-        new = assign_ids(
-            delta.filter(F.col("person_id").isNull()).select("email", *_flat_first()),
-            FEED_ORDER,
-            self.max_ids["people"],
-            id_col="person_id",
-        ).select("email", "person_id", F.col("upload_id").alias("first_upload_id"), F.lit(True).alias("is_new"))
+        new = self._new_people.select("email", "person_id", F.col("upload_id").alias("first_upload_id"), F.lit(True).alias("is_new"))
         return known.unionByName(new)
 
     @functools.cached_property
@@ -143,8 +143,7 @@ class Ingest:
         changed = old.filter(functools.reduce(lambda a, b: a | b, differs)).select(
             "id", "primary_email", *[F.coalesce(f"u_{f}", f).alias(f) for f in PERSON_FIELDS]
         )
-        new = self.email_map.filter("is_new").select("email", F.col("person_id").alias("id"))
-        added = self._people_delta.join(new, "email").select("id", F.col("email").alias("primary_email"), *PERSON_FIELDS)
+        added = self._new_people.select(F.col("person_id").alias("id"), F.col("email").alias("primary_email"), *PERSON_FIELDS)
         return Change(added=added, changed=materialize(changed, "changed-people"))
 
     @functools.cached_property
@@ -214,22 +213,27 @@ class Ingest:
         return self.base.change(batches=self.batch_change).batches
 
     # -- enrollments and certifications ------------------------------------
-    def _pairs(self, rows: DataFrame, aggs) -> DataFrame:
-        """Group rows per (email, batch key), then resolve to (person_id, batch_id).
+    @functools.cached_property
+    def _pairs(self) -> DataFrame:
+        """Per (person_id, batch_id): the first row and the first offer of a certificate, written once.
 
-        The email and batch key identify the person and batch one to one, so
-        grouping before the id joins gives the same groups as grouping by ids.
+        Names and keys give way to ids before the rows are grouped, so the wide
+        text columns are shuffled as few times as possible.
         """
-        grouped = rows.groupBy("email", *FEED_BATCH_KEY).agg(F.min(_seq()).alias("first"), *aggs)
-        with_ids = self._keyed(grouped).join(self.email_map.select("email", "person_id"), "email")
-        return _null_safe_join(with_ids, self.batch_map.select(*BATCH_KEY, "batch_id"), BATCH_KEY, "inner")
+        rows = self._keyed(self.valid.select(*FEED_ORDER, "email", *FEED_BATCH_KEY, *ENROLLMENT_FIELDS, "cert", "issue_date"))
+        rows = _null_safe_join(rows.drop("course"), self.batch_map.select(*BATCH_KEY, "batch_id"), BATCH_KEY, "inner")
+        rows = rows.drop(*BATCH_KEY).join(self.email_map.select("email", "person_id"), "email").drop("email")
+        offered = F.when(F.col("cert").isNotNull(), _seq())
+        grouped = rows.groupBy("person_id", "batch_id").agg(
+            F.min(_seq()).alias("first"), F.min_by(F.struct(*ENROLLMENT_FIELDS), _seq()).alias("row"),
+            F.min(offered).alias("offered"), F.min_by(F.struct("cert", "issue_date"), offered).alias("offer"),
+        )
+        return materialize(grouped, "feed-pairs")
 
     @functools.cached_property
     def new_enrollments(self) -> DataFrame:
-        row = F.min_by(F.struct(*ENROLLMENT_FIELDS), _seq()).alias("row")
-        pairs = self._pairs(self.valid, [row])
         stored = self.base.enrollments.select("person_id", "batch_id")
-        new = pairs.join(stored, ["person_id", "batch_id"], "left_anti").select(
+        new = self._pairs.join(stored, ["person_id", "batch_id"], "left_anti").select(
             "person_id", "batch_id", *_flat_first(), *[F.col(f"row.{c}").alias(c) for c in ENROLLMENT_FIELDS]
         )
         return assign_ids(new, FEED_ORDER, self.max_ids["enrollments"])
@@ -240,11 +244,10 @@ class Ingest:
 
     @functools.cached_property
     def certification_change(self) -> Change:
-        offer = F.min_by(F.struct("cert", "issue_date"), _seq()).alias("offer")
-        pairs = self._pairs(self.valid.filter(F.col("cert").isNotNull()), [offer])
+        pairs = self._pairs.filter(F.col("offered").isNotNull())
         stored = self.base.certifications.select("person_id", "batch_id")
         new = pairs.join(stored, ["person_id", "batch_id"], "left_anti").select(
-            "person_id", "batch_id", *_flat_first(),
+            "person_id", "batch_id", *_flat_first("offered"),
             F.col("offer.cert").alias("certificate_id"), F.col("offer.issue_date").alias("issue_date"),
         )
         numbered = assign_ids(new, FEED_ORDER, self.max_ids["certifications"])
@@ -264,6 +267,7 @@ class Ingest:
         # Stages that don't wait for each other share the cluster.
         self._together("max_ids", "_people_delta")
         self._together("email_map", "batch_map")
+        self._pairs
         self._together("people_change", "email_change", "new_enrollments", "certification_change")
         return self.base.change(
             people=self.people_change,
@@ -289,6 +293,21 @@ class Ingest:
     def rejected(self) -> DataFrame:
         return self.rows.filter(~F.col("valid"))
 
+    @property
+    def _first_uploads(self) -> DataFrame:
+        """upload_id of each new enrollment's first row; known already if the enrollments were numbered."""
+        if "new_enrollments" in vars(self):
+            return self.new_enrollments.select("upload_id")
+        pairs = self.valid.groupBy("email", *FEED_BATCH_KEY).agg(F.min(_seq()).alias("first"))
+        people = self._people_delta.select("email", "person_id")
+        stored_courses = self.base.courses.select(F.col("id").alias("course_id"), F.col("name").alias("course"))
+        stored_batches = self.base.batches.groupBy(*BATCH_KEY).agg(F.min("id").alias("batch_id"))
+        resolved = _null_safe_join(
+            pairs.join(people, "email", "left").join(stored_courses, "course", "left"), stored_batches, BATCH_KEY, "left"
+        )
+        enrolled = self.base.enrollments.select("person_id", "batch_id")
+        return resolved.join(enrolled, ["person_id", "batch_id"], "left_anti").select("first.upload_id")
+
     @functools.cached_property
     def upload_report(self) -> DataFrame:
         """Per upload: new_people, existing_people, new_enrollments, skipped.
@@ -307,20 +326,7 @@ class Ingest:
             .groupBy(F.col("first.upload_id").alias("upload_id"))
             .agg(F.count("*").alias("new_people"))
         )
-        pairs = self.valid.groupBy("email", *FEED_BATCH_KEY).agg(F.min(_seq()).alias("first"))
-        stored_courses = self.base.courses.select(F.col("id").alias("course_id"), F.col("name").alias("course"))
-        stored_batches = self.base.batches.groupBy(*BATCH_KEY).agg(F.min("id").alias("batch_id"))
-        resolved = _null_safe_join(
-            pairs.join(delta.select("email", "person_id"), "email", "left").join(stored_courses, "course", "left"),
-            stored_batches,
-            BATCH_KEY,
-            "left",
-        )
-        enrolled = self.base.enrollments.select("person_id", "batch_id")
-        new_pairs = resolved.join(enrolled, ["person_id", "batch_id"], "left_anti")
-        new_enr = new_pairs.groupBy(F.col("first.upload_id").alias("upload_id")).agg(
-            F.count("*").alias("new_enrollments")
-        )
+        new_enr = self._first_uploads.groupBy("upload_id").agg(F.count("*").alias("new_enrollments"))
         out = per_upload.join(new_people, "upload_id", "left").join(new_enr, "upload_id", "left")
         np_, ne = F.coalesce("new_people", F.lit(0)), F.coalesce("new_enrollments", F.lit(0))
         return out.select(
@@ -346,11 +352,11 @@ def enrollments_with_keys(store: Store, person=("primary_email",)) -> DataFrame:
     c = store.courses.select(F.col("id").alias("course_id"), F.col("name").alias("course_name"))
     cert = store.certifications.select("person_id", "batch_id", "certificate_id")
     e = store.enrollments.withColumnRenamed("id", "enrollment_id")
+    # Joined by batch first, rows of a batch lie together, and its repeated names take little space in later shuffles.
     return (
-        e.join(p, "person_id", "left")
-        .join(b, "batch_id", "left")
-        .join(c, "course_id", "left")
+        e.join(b.join(c, "course_id", "left"), "batch_id", "left")
         .join(cert, ["person_id", "batch_id"], "left")
+        .join(p, "person_id", "left")
         .select(
             "enrollment_id", "person_id", "batch_id", *person, "course_name", "batch_type",
             "start_date", "end_date", "attended", "fee_waiver", "organization", "phone", "domain",

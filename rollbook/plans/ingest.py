@@ -29,7 +29,7 @@ def applied_uploads(spark: SparkSession, store: Store) -> DataFrame:
     """Upload ids a store already holds (empty for a store without a ledger)."""
     if LEDGER in store.files:
         return spark.read.parquet(store.files[LEDGER])
-    return spark.createDataFrame([], "upload_id bigint")
+    return spark.range(0).withColumnRenamed("id", "upload_id")  # known to be small, so joins broadcast it
 
 
 def apply_uploads(
@@ -47,10 +47,11 @@ def apply_uploads(
     done = applied_uploads(spark, store)
     pending = feed.join(done, "upload_id", "left_anti")
     run = ops.ingest(store, pending, UPLOAD, default_batch_type)
+    changed = run.store
     ledger = done.unionByName(pending.select("upload_id").distinct())
     # A snapshot counts as complete only with its ledger, or a re-run would apply its files twice.
     notes = {LEDGER: ledger, "quarantine": run.rejected, "upload_report": run.upload_report, "changed_rows": run.changed_rows}
-    return save_store(run.store, out_root or store_root, notes=notes)
+    return save_store(changed, out_root or store_root, notes=notes)
 
 
 def latest_upload(feed: DataFrame) -> DataFrame:

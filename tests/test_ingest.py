@@ -5,6 +5,7 @@ import os
 import pytest
 
 from rollbook.operators.ingest import ingest
+from rollbook.plans.ingest import applied_uploads
 from rollbook.operators.cleaning import BULK, UPLOAD
 from rollbook.schema import STORE_SCHEMAS, STORE_TABLES
 from rollbook.store import empty_store, load_store
@@ -129,3 +130,9 @@ def test_snapshot_without_its_ledger_is_not_complete(spark, scratch, sf0001):
         save_store(load_store(spark, sf0001), scratch, copy=True, notes={"applied_uploads": Unwritable()})
     (folder,) = os.listdir(scratch)
     assert not is_complete(spark, os.path.join(scratch, folder))
+
+
+def test_a_store_without_a_ledger_leaves_the_feed_in_place(spark, sf0001):
+    feed = spark.read.parquet(f"{sf0001}/feed_rows.parquet")
+    pending = feed.join(applied_uploads(spark, load_store(spark, sf0001)), "upload_id", "left_anti")
+    assert "Exchange hashpartitioning" not in pending._jdf.queryExecution().executedPlan().toString()
