@@ -70,6 +70,15 @@ def test_addresses_with_ids_beyond_32_bits_move(spark):
     assert got == [(1, 1, "p1@x", 1), (3, 3, "p3@x", 1), (4, 4, "p4@x", 1), (5, 1, "p2@x", 0), (6, 1, "old@x", 0), (7, 1, "alt@x", 0)]
 
 
+def _far_pairs(spark):
+    return spark.createDataFrame([(1, 1, 2), (2, 3, 1)], "request_id long, keep_id long, drop_id long")
+
+
+def test_merging_people_takes_ids_beyond_32_bits(spark):
+    merged, _ = ops.merge_people(_far_store(spark), _far_pairs(spark).filter("request_id = 1"))
+    assert [r[:3] for r in _far_emails(merged.people_emails)][3:] == [(5, 1, "p2@x"), (6, 1, "old@x"), (7, 1, "alt@x")]
+
+
 def test_survivors_follow_merged_chains(spark, root):
     store = load_store(spark, root)
     pairs = spark.read.parquet(f"{root}/merge_pairs.parquet")
