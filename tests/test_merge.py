@@ -79,6 +79,12 @@ def test_merging_people_takes_ids_beyond_32_bits(spark):
     assert [r[:3] for r in _far_emails(merged.people_emails)][3:] == [(5, 1, "p2@x"), (6, 1, "old@x"), (7, 1, "alt@x")]
 
 
+def test_merge_rounds_take_ids_beyond_32_bits(spark):
+    merged, outcomes = ops.merge_until_stable(_far_store(spark), _far_pairs(spark))
+    assert sorted(tuple(r) for r in outcomes.collect()) == [(1, "merged", 1), (2, "merged", 2)]
+    assert {r["person_id"] for r in merged.people_emails.collect()} == {3, 4}
+
+
 def test_survivors_follow_merged_chains(spark, root):
     store = load_store(spark, root)
     pairs = spark.read.parquet(f"{root}/merge_pairs.parquet")
