@@ -1,9 +1,11 @@
 """Merge operators against the one-request-at-a-time model."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.operators import merge as ops
-from rollbook.schema import STORE_SCHEMAS, STORE_TABLES
+from rollbook.plans.merge import merge_chains_resolve
+from rollbook.schema import FEED_ORIGIN_COLUMNS, STORE_SCHEMAS, STORE_TABLES, TEMPLATE_COLUMNS
 from rollbook.store import Store, load_store
 from tests import sequential
 from tests.conftest import data_dir
@@ -85,6 +87,24 @@ def test_merge_rounds_take_ids_beyond_32_bits(spark):
     assert {r["person_id"] for r in merged.people_emails.collect()} == {3, 4}
 
 
+def _far_folder(spark, folder):
+    """The made-up store as a folder, with merge requests and an upload that names a dropped address."""
+    for name, table in _far_store(spark).tables().items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    _far_pairs(spark).write.parquet(f"{folder}/merge_pairs.parquet")
+    upload = {"upload_id": "1", "line_no": "1", "received_at": "2024-01-01", "primary_email": "p2@x", "course": "Maps"}
+    types = {"upload_id": "long", "line_no": "int", "received_at": "timestamp"}
+    names = (*FEED_ORIGIN_COLUMNS, *TEMPLATE_COLUMNS)
+    row = [F.lit(upload.get(c)).cast(types.get(c, "string")).alias(c) for c in names]
+    spark.range(1).select(*row).write.parquet(f"{folder}/feed_rows.parquet")
+    return folder
+
+
+def test_chains_resolve_with_ids_beyond_32_bits(spark, scratch):
+    got = merge_chains_resolve(spark, _far_folder(spark, scratch)).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 3, 1), (2, 3, 2), (3, 3, 0), (4, 4, 0)]
+
+
 def test_survivors_follow_merged_chains(spark, root):
     store = load_store(spark, root)
     pairs = spark.read.parquet(f"{root}/merge_pairs.parquet")
