@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators import merge as ops
+from rollbook.plans.cohorts import merge_then_reupload
 from rollbook.plans.merge import merge_chains_resolve
 from rollbook.schema import FEED_ORIGIN_COLUMNS, STORE_SCHEMAS, STORE_TABLES, TEMPLATE_COLUMNS
 from rollbook.store import Store, load_store
@@ -105,6 +106,13 @@ def test_chains_resolve_with_ids_beyond_32_bits(spark, scratch):
     assert sorted(tuple(r) for r in got) == [(1, 3, 1), (2, 3, 2), (3, 3, 0), (4, 4, 0)]
 
 
+def test_reupload_after_merge_with_ids_beyond_32_bits(spark, scratch):
+    folder = _far_folder(spark, scratch)
+    pairs = _far_pairs(spark).filter("request_id = 1")
+    pairs.write.mode("overwrite").parquet(f"{folder}/merge_pairs.parquet")
+    assert [tuple(r) for r in merge_then_reupload(spark, folder).collect()] == [(1, "p2@x", 5)]
+
+
 def test_survivors_follow_merged_chains(spark, root):
     store = load_store(spark, root)
     pairs = spark.read.parquet(f"{root}/merge_pairs.parquet")
