@@ -132,7 +132,8 @@ def test_snapshot_without_its_ledger_is_not_complete(spark, scratch, sf0001):
     assert not is_complete(spark, os.path.join(scratch, folder))
 
 
-def test_a_store_without_a_ledger_leaves_the_feed_in_place(spark, sf0001):
-    feed = spark.read.parquet(f"{sf0001}/feed_rows.parquet")
-    pending = feed.join(applied_uploads(spark, load_store(spark, sf0001)), "upload_id", "left_anti")
+def test_a_store_without_a_ledger_leaves_the_feed_in_place(spark):
+    feed = spark.range(9).withColumnRenamed("id", "upload_id")
+    pending = feed.join(applied_uploads(spark, empty_store(spark)), "upload_id", "left_anti")
     assert "Exchange hashpartitioning" not in pending._jdf.queryExecution().executedPlan().toString()
+    assert pending.count() == 9
