@@ -13,9 +13,9 @@ over the whole feed, shuffled on that table's natural key:
 * certifications: per (person, batch), the first row offering an id wins.
 
 New rows are numbered after the table's largest id in order of their first
-row (see ``rollbook.operators.ids``).  Rows are aggregated before they are
-joined to the id maps, so a hot key (one shared address on a tenth of the
-rows) is combined map-side instead of flooding one join partition.
+row (see ``rollbook.operators.ids``).  Rows take the ids of their person and
+batch before they are grouped into enrollments; adaptive execution splits the
+join partition of a hot key (one shared address on a tenth of the rows).
 """
 
 from __future__ import annotations
