@@ -104,3 +104,27 @@ def test_stream_applies_rows_at_once_and_late_files_in_order(spark, scratch, sto
         assert sorted(map(str, updater.current_store(spark).table(table).collect())) == sorted(
             map(str, load_store(spark, whole).table(table).collect())
         ), table
+
+
+def test_late_files_roll_a_stream_back_to_a_recent_commit(spark, scratch, store):
+    from rollbook.sources.csv_feed import read_uploads
+
+    # Made-up uploads by day of receipt; each batch after the first brings a file from just before the newest one.
+    batches = [(1, 10, 20), (19, 40), (39, 60)]
+    files = [[_file(scratch, f"{d}.csv", f"primary_email,first_name,course\nx@t,N{d},Maps\nn{d}@t,N{d},C{d}\n", d) for d in days]
+             for days in batches]
+    updater = StoreUpdater(store, os.path.join(scratch, "state"))
+    for batch, paths in enumerate(files):
+        updater(read_uploads(spark, paths), batch)
+        updater(read_uploads(spark, paths), batch)  # a restart sends the batch again
+    chain = updater._chain(updater.progress(spark).collect())
+    newest = chain[0]["high_received_at"]
+    assert [(r["batch_id"], (newest - r["high_received_at"]).days) for r in chain] == [(2, 0), (-1, 20), (-1, 40)]
+    assert updater.upload_report(spark).count() == 7
+    whole = os.path.join(scratch, "whole")
+    save_store(load_store(spark, store), whole)
+    upload_files(spark, whole, [path for paths in files for path in paths])
+    for table in STORE_TABLES:
+        assert sorted(map(str, updater.current_store(spark).table(table).collect())) == sorted(
+            map(str, load_store(spark, whole).table(table).collect())
+        ), table
