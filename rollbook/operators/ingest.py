@@ -12,6 +12,11 @@ over the whole feed, shuffled on that table's natural key:
 * enrollments: per (person, batch), the first whole row wins;
 * certifications: per (person, batch), the first row offering an id wins.
 
+Each row's place in that order is one number, ``at``, and ``row`` tells rows of the
+same place apart.  Rules that only ask which row came first carry these numbers
+through their shuffles; the row's text is fetched by ``row`` once, for the rows
+that are stored in the end.
+
 New rows are numbered after the table's largest id in order of their first
 row (see ``rollbook.operators.ids``).  Rows take the ids of their person and
 batch before they are grouped into enrollments; adaptive execution splits the
@@ -37,12 +42,15 @@ FEED_BATCH_KEY = ("course", "batch_type", "start_date", "end_date")
 ENROLLMENT_FIELDS = ("attended", "fee_waiver", "organization", "phone", "domain", "notes")
 
 
-def _seq(*extra) -> F.Column:
-    return F.struct(*[F.col(c) for c in FEED_ORDER], *extra)
+#: Person fields that hold the same cell as a field of the enrollment; they are stored once.
+SHARED_CELLS = {"p_primary_phone": "phone", "p_notes": "notes", "p_organization": "organization"}
+#: Line numbers take the lower 32 bits of a row's place; a missing one comes before all others.
+LINES, NO_LINE = 1 << 32, -(1 << 31)
 
 
-def _flat_first(col: str = "first"):
-    return [F.col(f"{col}.{c}").alias(c) for c in FEED_ORDER]
+def _first() -> list[F.Column]:
+    """A group's first row: its place and its upload."""
+    return [F.min("at").alias("at"), F.min_by("upload_id", "at").alias("upload_id")]
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
@@ -64,14 +72,20 @@ class Ingest:
     ):
         self.base = store
         self.mode = mode
-        self.prepared = prepared
+        self.feed = feed
         self.rows = feed if prepared else prepare_feed(feed, mode, default_batch_type)
 
     @functools.cached_property
     def valid(self) -> DataFrame:
-        """Cleaned valid rows, written once: every table's reduction reads them."""
-        valid = self.rows.filter("valid").drop("valid")
-        return valid if self.prepared else materialize(valid, "valid-feed")
+        """Cleaned valid rows with their place, written once: every table's reduction reads them."""
+        upload = ["received_at", "upload_id"]
+        # One row for each uploaded file; written, so that Spark knows how small the table is.
+        uploads = materialize(assign_ids(self.feed.select(*upload).distinct(), upload, 0, id_col="place"), "uploads")
+        valid = _null_safe_join(self.rows.filter("valid"), uploads, upload, "inner")
+        at = F.col("place") * LINES + F.coalesce("line_no", F.lit(NO_LINE))
+        valid = valid.withColumns({"at": at, "row": F.monotonically_increasing_id()})
+        written = materialize(valid.drop("valid", "place", "received_at", *SHARED_CELLS), "valid-feed")
+        return written.withColumns({p: F.col(c) for p, c in SHARED_CELLS.items()})
 
     def _together(self, *stages: str) -> None:
         with concurrent.futures.ThreadPoolExecutor(max_workers=len(stages)) as pool:
@@ -85,11 +99,11 @@ class Ingest:
     # -- courses ---------------------------------------------------------
     @functools.cached_property
     def new_courses(self) -> DataFrame:
-        """(name, id, first_upload_id, first_line_no, received_at, upload_id, line_no)."""
-        first = self.valid.groupBy("course").agg(F.min(_seq()).alias("first"))
+        """(name, id, first_upload_id, first_line_no)."""
+        first = self.valid.groupBy("course").agg(*_first(), F.min_by("line_no", "at").alias("line_no"))
         stored = self.base.courses.select(F.col("name").alias("course"))
-        new = first.join(stored, "course", "left_anti").select("course", *_flat_first())
-        numbered = assign_ids(new, FEED_ORDER, self.max_ids["courses"])
+        new = first.join(stored, "course", "left_anti")
+        numbered = assign_ids(new, ["at"], self.max_ids["courses"])
         return numbered.select(
             F.col("course").alias("name"),
             "id",
@@ -114,10 +128,10 @@ class Ingest:
     def _people_delta(self) -> DataFrame:
         """Per feed email: first row, latest non-NULL fields and the stored person id."""
         latest = [
-            F.max_by(F.col(f"p_{f}"), F.when(F.col(f"p_{f}").isNotNull(), _seq())).alias(f)
+            F.max_by(F.col(f"p_{f}"), F.when(F.col(f"p_{f}").isNotNull(), F.col("at"))).alias(f)
             for f in PERSON_FIELDS
         ]
-        per_email = self.valid.groupBy("email").agg(F.min(_seq()).alias("first"), *latest)
+        per_email = self.valid.groupBy("email").agg(*_first(), *latest)
         stored = (
             self.base.people.filter(F.col("primary_email").isNotNull())
             .groupBy(F.col("primary_email").alias("email"))
@@ -128,17 +142,14 @@ class Ingest:
     @functools.cached_property
     def _new_people(self) -> DataFrame:
         """The rows of _people_delta without a stored person, with the ids they get."""
-        new = self._people_delta.filter(F.col("person_id").isNull()).select("email", *PERSON_FIELDS, *_flat_first())
-        return assign_ids(new, FEED_ORDER, self.max_ids["people"], id_col="person_id")
+        new = self._people_delta.filter(F.col("person_id").isNull()).drop("person_id")
+        return assign_ids(new, ["at"], self.max_ids["people"], id_col="person_id")
 
     @functools.cached_property
     def email_map(self) -> DataFrame:
-        """email -> person_id for every email of a valid row, with its first upload."""
-        known = self._people_delta.filter(F.col("person_id").isNotNull()).select(
-            "email", "person_id", F.col("first.upload_id").alias("first_upload_id"), F.lit(False).alias("is_new")
-        )
-        new = self._new_people.select("email", "person_id", F.col("upload_id").alias("first_upload_id"), F.lit(True).alias("is_new"))
-        return known.unionByName(new)
+        """email -> person_id for every email of a valid row."""
+        known = self._people_delta.filter(F.col("person_id").isNotNull()).select("email", "person_id")
+        return known.unionByName(self._new_people.select("email", "person_id"))
 
     @functools.cached_property
     def people_change(self) -> Change:
@@ -160,26 +171,23 @@ class Ingest:
     # -- emails ----------------------------------------------------------
     @functools.cached_property
     def email_change(self) -> Change:
-        claim_cols = [*FEED_ORDER]
+        # Claims are ordered by row, a row's primary address before its secondary one.  An owner is
+        # named only for secondary addresses, as a primary one is its own.
         primary = self.valid.select(
-            *claim_cols, F.lit(0).alias("pos"), F.col("email").alias("address"), F.col("email").alias("owner"),
-            F.lit(1).alias("is_primary"),
+            (F.col("at") * 2).alias("claim"), F.col("email").alias("address"), F.lit(None).cast("string").alias("owner")
         )
         secondary = self.valid.filter(F.col("secondary").isNotNull()).select(
-            *claim_cols, F.lit(1).alias("pos"), F.col("secondary").alias("address"), F.col("email").alias("owner"),
-            F.lit(0).alias("is_primary"),
+            (F.col("at") * 2 + 1).alias("claim"), F.col("secondary").alias("address"), F.col("email").alias("owner")
         )
-        order = _seq(F.col("pos"))
         first = primary.unionByName(secondary).groupBy("address").agg(
-            F.min(order).alias("first"), F.min_by(F.struct("owner", "is_primary"), order).alias("claim")
+            F.min("claim").alias("claim"), F.min_by("owner", "claim").alias("owner")
         )
         stored = self.base.people_emails.select(F.col("email").alias("address"))
         new = first.join(stored, "address", "left_anti").select(
-            "address", *_flat_first(), F.col("first.pos").alias("pos"),
-            F.col("claim.owner").alias("email"), F.col("claim.is_primary").alias("is_primary"),
+            "address", "claim", F.coalesce("owner", "address").alias("email"), F.col("owner").isNull().cast("int").alias("is_primary")
         )
-        owned = new.join(self.email_map.select("email", "person_id"), "email")
-        numbered = assign_ids(owned, [*FEED_ORDER, "pos"], self.max_ids["people_emails"])
+        owned = new.join(self.email_map, "email").drop("email")
+        numbered = assign_ids(owned, ["claim"], self.max_ids["people_emails"])
         return Change(added=numbered.select("id", "person_id", F.col("address").alias("email"), "is_primary"))
 
     @functools.cached_property
@@ -195,16 +203,16 @@ class Ingest:
     def batch_map(self) -> DataFrame:
         """Batch key -> batch id for every key of a valid row, stored keys first."""
         first = (
-            self._keyed(self.valid.select(*FEED_ORDER, *FEED_BATCH_KEY))
+            self._keyed(self.valid.select("at", *FEED_BATCH_KEY))
             .groupBy(*BATCH_KEY)
-            .agg(F.min(_seq()).alias("first"))
+            .agg(F.min("at").alias("at"))
         )
         stored = self.base.batches.groupBy(*BATCH_KEY).agg(F.min("id").alias("batch_id"))
         matched = materialize(_null_safe_join(first, stored, BATCH_KEY, "left"), "batch-keys")
         known = matched.filter(F.col("batch_id").isNotNull()).select(*BATCH_KEY, "batch_id", F.lit(False).alias("is_new"))
         new = assign_ids(
-            matched.filter(F.col("batch_id").isNull()).select(*BATCH_KEY, *_flat_first()),
-            FEED_ORDER,
+            matched.filter(F.col("batch_id").isNull()).select(*BATCH_KEY, "at"),
+            ["at"],
             self.max_ids["batches"],
             id_col="batch_id",
         ).select(*BATCH_KEY, "batch_id", F.lit(True).alias("is_new"))
@@ -222,28 +230,27 @@ class Ingest:
     # -- enrollments and certifications ------------------------------------
     @functools.cached_property
     def _pairs(self) -> DataFrame:
-        """Per (person_id, batch_id): the first row and the first offer of a certificate, written once.
-
-        Names and keys give way to ids before the rows are grouped, so the wide
-        text columns are shuffled as few times as possible.
-        """
-        rows = self._keyed(self.valid.select(*FEED_ORDER, "email", *FEED_BATCH_KEY, *ENROLLMENT_FIELDS, "cert", "issue_date"))
-        rows = _null_safe_join(rows.drop("course"), self.batch_map.select(*BATCH_KEY, "batch_id"), BATCH_KEY, "inner")
-        rows = rows.drop(*BATCH_KEY).join(self.email_map.select("email", "person_id"), "email").drop("email")
-        offered = F.when(F.col("cert").isNotNull(), _seq())
+        """Per (person_id, batch_id): the first row and the first offer of a certificate, written once."""
+        offered = F.when(F.col("cert").isNotNull(), F.col("at"))
+        rows = self._keyed(self.valid.select("at", "row", "upload_id", "email", *FEED_BATCH_KEY, offered.alias("offered"))).drop("course")
+        rows = _null_safe_join(rows, self.batch_map.select(*BATCH_KEY, "batch_id"), BATCH_KEY, "inner")
+        rows = rows.drop(*BATCH_KEY).join(self.email_map, "email").drop("email")
         grouped = rows.groupBy("person_id", "batch_id").agg(
-            F.min(_seq()).alias("first"), F.min_by(F.struct(*ENROLLMENT_FIELDS), _seq()).alias("row"),
-            F.min(offered).alias("offered"), F.min_by(F.struct("cert", "issue_date"), offered).alias("offer"),
+            *_first(), F.min_by("row", "at").alias("row"),
+            F.min("offered").alias("offered"), F.min_by("row", "offered").alias("offer_row"),
         )
         return materialize(grouped, "feed-pairs")
 
     @functools.cached_property
-    def new_enrollments(self) -> DataFrame:
+    def _new_pairs(self) -> DataFrame:
+        """Pairs without a stored enrollment, with the ids they get."""
         stored = self.base.enrollments.select("person_id", "batch_id")
-        new = self._pairs.join(stored, ["person_id", "batch_id"], "left_anti").select(
-            "person_id", "batch_id", *_flat_first(), *[F.col(f"row.{c}").alias(c) for c in ENROLLMENT_FIELDS]
-        )
-        return assign_ids(new, FEED_ORDER, self.max_ids["enrollments"])
+        new = self._pairs.drop("offered", "offer_row").join(stored, ["person_id", "batch_id"], "left_anti")
+        return assign_ids(new, ["at"], self.max_ids["enrollments"])
+
+    @functools.cached_property
+    def new_enrollments(self) -> DataFrame:
+        return self._new_pairs.drop("upload_id", "at").join(self.valid.select("row", *ENROLLMENT_FIELDS), "row").drop("row")
 
     @functools.cached_property
     def enrollments(self) -> DataFrame:
@@ -251,13 +258,13 @@ class Ingest:
 
     @functools.cached_property
     def certification_change(self) -> Change:
-        pairs = self._pairs.filter(F.col("offered").isNotNull())
-        stored = self.base.certifications.select("person_id", "batch_id")
-        new = pairs.join(stored, ["person_id", "batch_id"], "left_anti").select(
-            "person_id", "batch_id", *_flat_first("offered"),
-            F.col("offer.cert").alias("certificate_id"), F.col("offer.issue_date").alias("issue_date"),
+        offers = self._pairs.filter(F.col("offered").isNotNull()).select(
+            "person_id", "batch_id", "offered", F.col("offer_row").alias("row")
         )
-        numbered = assign_ids(new, FEED_ORDER, self.max_ids["certifications"])
+        stored = self.base.certifications.select("person_id", "batch_id")
+        new = offers.join(stored, ["person_id", "batch_id"], "left_anti")
+        offered = self.valid.filter("cert IS NOT NULL").select("row", F.col("cert").alias("certificate_id"), "issue_date")
+        numbered = assign_ids(new, ["offered"], self.max_ids["certifications"]).join(offered, "row")
         return Change(added=numbered.select(
             "id", "person_id", "batch_id", "certificate_id",
             F.lit(None).cast("string").alias("certificate_url"), "issue_date",
@@ -303,9 +310,9 @@ class Ingest:
     @property
     def _first_uploads(self) -> DataFrame:
         """upload_id of each new enrollment's first row; known already if the enrollments were numbered."""
-        if "new_enrollments" in vars(self):
-            return self.new_enrollments.select("upload_id")
-        pairs = self.valid.groupBy("email", *FEED_BATCH_KEY).agg(F.min(_seq()).alias("first"))
+        if "_new_pairs" in vars(self):
+            return self._new_pairs.select("upload_id")
+        pairs = self.valid.groupBy("email", *FEED_BATCH_KEY).agg(*_first())
         people = self._people_delta.select("email", "person_id")
         stored_courses = self.base.courses.select(F.col("id").alias("course_id"), F.col("name").alias("course"))
         stored_batches = self.base.batches.groupBy(*BATCH_KEY).agg(F.min("id").alias("batch_id"))
@@ -313,7 +320,7 @@ class Ingest:
             pairs.join(people, "email", "left").join(stored_courses, "course", "left"), stored_batches, BATCH_KEY, "left"
         )
         enrolled = self.base.enrollments.select("person_id", "batch_id")
-        return resolved.join(enrolled, ["person_id", "batch_id"], "left_anti").select("first.upload_id")
+        return resolved.join(enrolled, ["person_id", "batch_id"], "left_anti").select("upload_id")
 
     @functools.cached_property
     def upload_report(self) -> DataFrame:
@@ -330,7 +337,7 @@ class Ingest:
         delta = self._people_delta
         new_people = (
             delta.filter(F.col("person_id").isNull())
-            .groupBy(F.col("first.upload_id").alias("upload_id"))
+            .groupBy("upload_id")
             .agg(F.count("*").alias("new_people"))
         )
         new_enr = self._first_uploads.groupBy("upload_id").agg(F.count("*").alias("new_enrollments"))

@@ -1,5 +1,6 @@
 """Ingest operators against the row-at-a-time model, on whole test tables."""
 
+import datetime
 import os
 
 import pytest
@@ -137,3 +138,21 @@ def test_a_store_without_a_ledger_leaves_the_feed_in_place(spark):
     pending = feed.join(applied_uploads(spark, empty_store(spark)), "upload_id", "left_anti")
     assert "Exchange hashpartitioning" not in pending._jdf.queryExecution().executedPlan().toString()
     assert pending.count() == 9
+
+
+def test_only_numbers_travel_until_ids_are_known(spark, sf0001):
+    """Long notes must not pass through the shuffles that find each person's and batch's first row."""
+    run = ingest(load_store(spark, sf0001), spark.read.parquet(f"{sf0001}/feed_rows.parquet"))
+    assert {kind for _, kind in run._pairs.dtypes} == {"bigint"}
+
+
+def test_rows_of_one_place_stay_apart(spark):
+    """A row delivered twice gives one enrollment, and rows without a line number come first."""
+    # Made-up uploads of one file: (line, person, notes).
+    rows = [(1, "a@t", "kept"), (1, "a@t", "kept"), (2, "a@t", "later"), (2, "b@t", "later"), (None, "b@t", "first")]
+    feed = spark.createDataFrame(
+        [(datetime.datetime(2024, 1, 1), 7, n, e, "Maps", x) for n, e, x in rows],
+        "received_at timestamp, upload_id long, line_no int, primary_email string, course string, notes string",
+    )
+    run = ingest(empty_store(spark), feed)
+    assert sorted((r["id"], r["notes"]) for r in run.enrollments.collect()) == [(1, "first"), (2, "kept")]
