@@ -15,6 +15,7 @@ from rollbook.operators.cleaning import UPLOAD, prepare_feed
 from rollbook.operators.edits import PROFILE_FIELDS
 from rollbook.operators.ids import assign_ids, max_id
 from rollbook.schema import FEED_ORDER
+from rollbook.session import materialize
 from rollbook.store import conform
 from rollbook.streaming.ingest_stream import _exists
 
@@ -35,8 +36,9 @@ class ProfileUpdater:
     def add_uploads(self, batch: DataFrame, batch_id: int) -> None:
         moment = F.struct("received_at", F.lit(0), "upload_id", "line_no").cast(MOMENT)
         rows = prepare_feed(batch, UPLOAD).filter("valid").withColumn("moment", moment)
+        # A value and its moment are one struct, moment first: the largest is the latest, and shuffles hold each moment once.
         latest = [
-            F.max_by(F.struct("moment", F.col(f"p_{f}").alias("value")), F.when(F.col(f"p_{f}").isNotNull(), F.col("moment"))).alias(f)
+            F.max(F.when(F.col(f"p_{f}").isNotNull(), F.struct("moment", F.col(f"p_{f}").alias("value")))).alias(f)
             for f in PROFILE_FIELDS
         ]
         rows.groupBy("email").agg(F.min(F.struct(*FEED_ORDER)).alias("first"), *latest).write.mode("append").parquet(
@@ -61,7 +63,7 @@ class ProfileUpdater:
     def current(self) -> DataFrame:
         """Everyone's profile after all micro-batches committed so far."""
         uploaded = self._collected("uploaded", UPLOADED).groupBy("email").agg(
-            F.min("first").alias("first"), *[F.max_by(f, f"{f}.moment").alias(f"u_{f}") for f in PROFILE_FIELDS]
+            F.min("first").alias("first"), *[F.max(f).alias(f"u_{f}") for f in PROFILE_FIELDS]
         )
         edited = self._collected("edited", EDITED).groupBy("id").agg(
             F.max("moment").alias("moment"), F.max_by("posted", "moment").alias("posted")
@@ -69,7 +71,9 @@ class ProfileUpdater:
         owner = self.people.filter("primary_email IS NOT NULL").groupBy(F.col("primary_email").alias("email")).agg(
             F.min("id").alias("id")
         )
-        known = uploaded.join(owner, "email").drop("email", "first")
+        # Written, as stored and new people both read it; each would combine all micro-batches on its own.
+        uploaded = materialize(uploaded.join(owner, "email", "left"), "uploaded-profiles")
+        known = uploaded.filter("id IS NOT NULL").drop("email", "first")
 
         def latest(f):
             from_upload = F.col(f"u_{f}.moment").isNotNull() & (
@@ -85,7 +89,7 @@ class ProfileUpdater:
         stored = self.people.join(known, "id", "left").join(edited, "id", "left").select(
             "id", "primary_email", *[latest(f) for f in PROFILE_FIELDS]
         )
-        new = uploaded.join(owner, "email", "left_anti").select(
+        new = uploaded.filter("id IS NULL").select(
             F.col("email").alias("primary_email"), "first.*", *[F.col(f"u_{f}.value").alias(f) for f in PROFILE_FIELDS]
         )
         added = assign_ids(new, FEED_ORDER, max_id(self.people)).drop(*FEED_ORDER)

@@ -1,15 +1,17 @@
 """Store upkeep, change log, course clean-up and learner reports against row-at-a-time models."""
 
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.functions.text import WHITESPACE
 from rollbook.operators.changes import profile_changes
 from rollbook.operators.edits import PROFILE_FIELDS
 from rollbook.operators.same_courses import enrollments_by_course, merge_duplicate_courses
 from rollbook.plans import learners, learners_sql, upkeep
-from rollbook.schema import PERSON_FIELDS, STORE_SCHEMAS, STORE_TABLES
+from rollbook.schema import FEED_ORIGIN_COLUMNS, PERSON_FIELDS, STORE_SCHEMAS, STORE_TABLES, TEMPLATE_COLUMNS
 from rollbook.store import Store, load_store
 from rollbook.streaming.profiles import ProfileUpdater
 from tests import sequential
@@ -88,6 +90,21 @@ def test_streamed_profiles_match_a_replay(spark, root, scratch, order):
     assert as_rows(updater.current(), cols) == sorted((tuple(r[c] for c in cols) for r in want.values()), key=repr)
 
 
+def test_portions_are_combined_once_for_stored_and_new_people(spark, scratch):
+    # Made-up people for the test: one stored, one new.
+    cells = {c: None for c in (*FEED_ORIGIN_COLUMNS, *TEMPLATE_COLUMNS)} | {"upload_id": 1, "received_at": datetime(2024, 1, 1), "course": "Maps"}
+    lines = [cells | {"line_no": i, "primary_email": f"{name}@t", "city": "Lima"} for i, name in enumerate(("old", "new"), 1)]
+    kinds = {"upload_id": "long", "line_no": "int", "received_at": "timestamp"}
+    feed = spark.createDataFrame([tuple(r.values()) for r in lines], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in cells))
+    people = spark.createDataFrame([(7, "old@t")], "id long, primary_email string")
+    people = people.select("*", *[F.lit(None).cast("string").alias(f) for f in PROFILE_FIELDS])
+    updater = ProfileUpdater(people, os.path.join(scratch, "state"))
+    updater.add_uploads(feed, 0)
+    current = updater.current()
+    assert sorted((r["id"], r["primary_email"], r["city"]) for r in current.collect()) == [(7, "old@t", "Lima"), (8, "new@t", "Lima")]
+    assert not [f for f in current.inputFiles() if "/state/uploaded/" in f]
+
+
 def _unite(tables):
     """The course clean-up on plain rows."""
     def fold(name):
